@@ -14,15 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantwatch.storage import cut_lineage
+
 _PART = "_part"
 
 
 def ranged(df: DataFrame, keys: list[str], order: str, partitions: int | None = None) -> DataFrame:
-    """Range-partition on (keys, order) and tag each row with its partition number."""
+    """Range-partition on (keys, order) and tag each row with its partition number.
+
+    The tagged rows are written once to the shared checkpoint folder: range
+    bounds come from a sample of the input, and the partition numbers must be
+    the same for every later reader (and for a task retried after an executor
+    is lost).
+    """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], F.col(order)).withColumn(
+    tagged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], F.col(order)).withColumn(
         _PART, F.spark_partition_id()
     )
+    return cut_lineage(tagged)
 
 
 def with_previous(df: DataFrame, keys: list[str], order: str, value: str, alias: str) -> DataFrame:
