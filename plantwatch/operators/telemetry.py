@@ -165,12 +165,8 @@ def _number_text(c: str) -> Column:
     return F.col(c).cast("string")
 
 
-def encode_records(readings: DataFrame) -> DataFrame:
-    """Write readings back as 25-field wire records: (seq, value).
-
-    Unnamed fields and NULLs are left empty; nothing is escaped.  Parsing the
-    text again gives the same reading.
-    """
+def wire_record_text() -> Column:
+    """A reading's columns as a 25-field wire record; unnamed fields and NULLs empty, nothing escaped."""
     named = {
         S.WIRE_EQUIP_ADDR: F.col("equip_addr"),
         S.WIRE_ACCT_NBR: F.col("acct_nbr"),
@@ -186,7 +182,12 @@ def encode_records(readings: DataFrame) -> DataFrame:
         S.WIRE_PRE_EQ_TAP_10: _number_text("pre_eq_tap_10"),
     }
     parts = [F.coalesce(named.get(i, F.lit("")), F.lit("")) for i in range(S.WIRE_FIELDS)]
-    return readings.select("seq", F.concat_ws("|", *parts).alias("value"))
+    return F.concat_ws("|", *parts)
+
+
+def encode_records(readings: DataFrame) -> DataFrame:
+    """Write readings back as wire records: (seq, value).  Parsing the text again gives the same reading."""
+    return readings.select("seq", wire_record_text().alias("value"))
 
 
 def latest_flags(readings: DataFrame) -> DataFrame:
