@@ -163,9 +163,8 @@ def seeded_flags(prior: DataFrame, readings: DataFrame) -> DataFrame:
     """Latest flag per (hse_id, equip_addr) over saved flags and new readings, by ``seq``."""
     cols = ["hse_id", "equip_addr", "seq", F.col("mer_flag").cast("int").alias("mer_flag")]
     both = prior.select(*cols).unionByName(readings.select(*cols))
-    last = F.max(F.struct("seq", "mer_flag")).alias("_last")
-    return both.groupBy("hse_id", "equip_addr").agg(last).select(
-        "hse_id", "equip_addr", F.col("_last.seq").alias("seq"), F.col("_last.mer_flag").alias("mer_flag")
+    return both.groupBy("hse_id", "equip_addr").agg(
+        F.max("seq").alias("seq"), F.max_by("mer_flag", "seq").alias("mer_flag")
     )
 
 
@@ -209,17 +208,17 @@ def incremental_vote(readings: DataFrame, threshold: float = VOTE_THRESHOLD) ->
     is ever sorted or collected.
     """
     per_modem = readings.groupBy("hse_id", "equip_addr").agg(
-        F.min(F.struct("seq", "mer_flag")).alias("_first"), F.max(F.struct("seq", "mer_flag")).alias("_last")
+        F.min("seq").alias("_first_seq"),
+        F.min_by("mer_flag", "seq").alias("_first"),
+        F.max_by("mer_flag", "seq").alias("_last"),
     )
     per_house = per_modem.groupBy("hse_id").agg(
         F.count(F.lit(1)).cast("long").alias("total"),
-        F.sum(F.col("_last.mer_flag") - F.col("_first.mer_flag")).cast("long").alias("_change"),
-        F.min(F.col("_first")).alias("_earliest"),
+        F.sum(F.col("_last") - F.col("_first")).cast("long").alias("_change"),
+        F.min_by("_first", "_first_seq").alias("_earliest"),
     )
     return _with_flag(
-        per_house.select(
-            "hse_id", "total", (F.col("_earliest.mer_flag") + F.col("_change")).cast("long").alias("red")
-        ),
+        per_house.select("hse_id", "total", (F.col("_earliest") + F.col("_change")).cast("long").alias("red")),
         threshold,
     )
 
@@ -304,5 +303,5 @@ def modem_flag_flaps(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("readings"),
         F.count(F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("mer_flag")), 1)).cast("long").alias("changes"),
         F.sum(F.col("mer_flag").cast("long")).alias("red_readings"),
-        F.max(F.struct("seq", "mer_flag")).getField("mer_flag").cast("int").alias("last_flag"),
+        F.max_by("mer_flag", "seq").cast("int").alias("last_flag"),
     )

@@ -100,15 +100,19 @@ def reading_values(
     ]
 
 
+def split_once(messages: DataFrame, value_col: str) -> DataFrame:
+    """Non-blank messages with their split record in ``_fields``.
+
+    The split is produced by a one-element ``explode``: filters on the fields
+    cannot be pushed below a generator, so each record (up to several KB) is
+    split once instead of once per field test.
+    """
+    return messages.filter(~is_blank(value_col)).select("*", F.explode(F.array(wire_fields(value_col))).alias("_fields"))
+
+
 def _checked(messages: DataFrame, value_col: str) -> DataFrame:
-    fields = wire_fields(value_col)
-    valid, reason = record_check(fields)
-    return (
-        messages.filter(~is_blank(value_col))
-        .withColumn("_fields", fields)
-        .withColumn("_valid", valid)
-        .withColumn("_reason", reason)
-    )
+    valid, reason = record_check(F.col("_fields"))
+    return split_once(messages, value_col).withColumn("_valid", valid).withColumn("_reason", reason)
 
 
 def parse_readings(
@@ -193,13 +197,12 @@ def encode_records(readings: DataFrame) -> DataFrame:
 def latest_flags(readings: DataFrame) -> DataFrame:
     """Last signal flag per (hse_id, equip_addr) by ``seq``: (hse_id, equip_addr, seq, mer_flag).
 
-    One hash aggregation with map-side partial aggregation, so a chatty modem
-    or a hot household is combined before the shuffle.  NULL ids form their own
-    group.
+    One hash aggregation (fixed-width buffers) with map-side partial
+    aggregation, so a chatty modem or a hot household is combined before the
+    shuffle.  NULL ids form their own group.
     """
-    last = F.max(F.struct("seq", "mer_flag")).alias("_last")
-    return readings.groupBy("hse_id", "equip_addr").agg(last).select(
-        "hse_id", "equip_addr", F.col("_last.seq").alias("seq"), F.col("_last.mer_flag").alias("mer_flag")
+    return readings.groupBy("hse_id", "equip_addr").agg(
+        F.max("seq").alias("seq"), F.max_by("mer_flag", "seq").alias("mer_flag")
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from plantwatch.operators import health as H
 from plantwatch.operators import telemetry as TM
 from plantwatch.operators import topology as TP
-from plantwatch.sources.tables import read_table
+from plantwatch.sources.tables import read_table, table_path
+from plantwatch.storage import cut_lineage
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,10 +28,30 @@ def clean_devices(spark: SparkSession, folder: str, keep: str = "last") -> DataF
     return TP.unique_devices(read_table(spark, folder, "devices"), keep)
 
 
+_STORED_TOPOLOGY: dict[tuple, DataFrame] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return (status.getModificationTime(), status.getLen())
+
+
 def topology(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean devices with node_path, depth, in_cycle and path tokens."""
-    clean = clean_devices(spark, folder)
-    return TP.topology(clean, TP.device_paths(clean))
+    """Clean devices with node_path, depth, in_cycle and path tokens.
+
+    The device-path table is built once per devices file and session and
+    stored in the shared checkpoint folder; later jobs of the session read
+    the stored table.  A changed devices file (new modification time or
+    size) is built again.
+    """
+    path = table_path(folder, "devices")
+    key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
+    if key not in _STORED_TOPOLOGY:
+        clean = clean_devices(spark, folder)
+        _STORED_TOPOLOGY[key] = cut_lineage(TP.topology(clean, TP.device_paths(clean)))
+    return _STORED_TOPOLOGY[key]
 
 
 def households(topo: DataFrame) -> DataFrame:

@@ -33,7 +33,6 @@ from plantwatch.operators import health as H
 from plantwatch.operators.drilldown import device_lookup
 from plantwatch.operators.telemetry import latest_flags, parse_readings, reading_rejects
 from plantwatch.sinks.keyed import KeyedTable, latest_by_key, merge_columns, replace_rows
-from plantwatch.storage import cut_lineage
 
 PREVIEW_SCHEMA = T.StructType(
     [
@@ -144,13 +143,23 @@ class HealthJob:
         out.write.mode("overwrite").parquet(f"{self.tables.preview}/batch={batch_id:012d}/point={point}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of messages (seq, value, ...) to every table."""
+        """Apply one micro-batch of messages (seq, value, ...) to every table.
+
+        Intermediate results of the batch are persisted while it runs; every
+        table is read back from its files, so no lineage outlives a batch.
+        """
         version = batch_id + 1
-        batch = batch.persist()
+        self._held: list[DataFrame] = [batch.persist()]
         try:
-            self._process(batch, batch_id, version)
+            self._process(self._held[0], batch_id, version)
         finally:
-            batch.unpersist()
+            for df in self._held:
+                df.unpersist()
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        kept = df.persist()
+        self._held.append(kept)
+        return kept
 
     def _process(self, batch: DataFrame, batch_id: int, version: int) -> None:
         self._preview(batch, batch_id, "messages")
@@ -159,7 +168,7 @@ class HealthJob:
         self._preview(rejects, batch_id, "rejects")
 
         fresh = latest_by_key(parse_readings(batch, distinct=False), READING_KEYS, "seq")
-        fresh = cut_lineage(fresh)
+        fresh = self._keep(fresh)
         self._preview(fresh, batch_id, "readings")
 
         stored = latest_by_key(
@@ -182,7 +191,7 @@ class HealthJob:
                 )
             ).alias("t")
         ).select("t.id", "t.level").filter(F.col("id").isNotNull()).distinct()
-        touched = cut_lineage(touched)
+        touched = self._keep(touched)
 
         # Every household beneath a touched (device, level), and the latest flags of those houses.
         by_level = homes.select(
@@ -205,7 +214,7 @@ class HealthJob:
         houses = affected.select(F.col("house_id").alias("hse_id")).distinct()
         flags = latest_flags(stored.join(houses, "hse_id", "left_semi"))
         recount = H.device_health(flags, affected, self.threshold).join(touched, ["id", "level"], "left_semi")
-        recount = cut_lineage(recount.select(*S.HEALTH_COLUMNS))
+        recount = self._keep(recount.select(*S.HEALTH_COLUMNS))
         self._preview(recount.filter(F.col("level") == 0), batch_id, "household_health")
         self._preview(recount.filter(F.col("level") > 0), batch_id, "upper_health")
 
@@ -215,7 +224,7 @@ class HealthJob:
 
         touched_ids = touched.select("id").distinct()
         status = H.device_status(health.join(touched_ids, "id", "left_semi"), self.threshold)
-        status = cut_lineage(status)
+        status = self._keep(status)
         self._preview(status, batch_id, "status")
 
         lookup = merge_columns(
