@@ -115,41 +115,44 @@ def first_descendants(requests: DataFrame, lookup: DataFrame, limit: int = 300)
     return down.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= limit).drop("_rank")
 
 
-def _route_steps(chosen: DataFrame, lookup: DataFrame) -> DataFrame:
-    # (request_id, id, hop, pos, device): pos 0 is the descendant, pos k its k-th ancestor, up to hop.
+def _route_chains(chosen: DataFrame, lookup: DataFrame) -> DataFrame:
+    # (request_id, id, hop, chain): the descendant followed by its ancestors up to the requested device.
     paths = lookup.select("id", "node_path")
     return chosen.select("request_id", "id", "hop").join(paths, "id", "inner").select(
-        "request_id",
-        "id",
-        "hop",
-        F.posexplode(F.concat(F.array(F.col("id")), F.slice("node_path", 1, F.col("hop")))).alias("pos", "device"),
+        "request_id", "id", "hop", F.concat(F.array(F.col("id")), F.slice("node_path", 1, F.col("hop"))).alias("chain")
     )
 
 
 def downstream_routes(requests: DataFrame, lookup: DataFrame, limit: int = 300) -> DataFrame:
-    """Routes from the first ``limit`` descendants back up to each requested device."""
-    chosen = first_descendants(requests, lookup, limit)
-    steps = _route_steps(chosen, lookup)
-    located = steps.join(_coords(lookup, "_"), steps["device"] == F.col("_id"), "inner").select(
-        "request_id", "id", "hop", F.col("pos").alias("_ord"), "_lat", "_lng"
+    """Routes from the first ``limit`` descendants back up to each requested device.
+
+    Each route is at most one path long, so it is grouped per (request,
+    descendant); devices without both coordinates are skipped (``collect_list``
+    drops the NULL points), leaving an empty route when none is located.
+    """
+    chains = _route_chains(first_descendants(requests, lookup, limit), lookup)
+    steps = chains.select("request_id", "id", "hop", F.posexplode("chain").alias("_ord", "device"))
+    located = steps.join(_coords(lookup, "_"), steps["device"] == F.col("_id"), "left")
+    point = F.when(
+        F.col("_lat").isNotNull() & F.col("_lng").isNotNull(),
+        F.struct(F.col("_ord"), _point(F.col("_lat"), F.col("_lng")).alias("p")),
     )
-    routes = _ordered_points(located, ["request_id", "id", "hop"])
-    empty = F.array().cast("array<struct<lat:double,lng:double>>")
-    return chosen.select("request_id", "id", "hop").join(routes, ["request_id", "id", "hop"], "left").select(
-        "request_id", "id", "hop", F.coalesce("route", empty).alias("route")
+    return located.groupBy("request_id", "id", "hop").agg(
+        F.transform(F.sort_array(F.collect_list(point)), lambda s: s["p"]).alias("route")
     )
 
 
 def route_segments(requests: DataFrame, lookup: DataFrame, limit: int = 300) -> DataFrame:
     """Distinct (child, parent) steps of the chosen downstream routes, both ends located."""
-    chosen = first_descendants(requests, lookup, limit)
-    steps = _route_steps(chosen, lookup)
-    child = steps.select("request_id", "id", (F.col("pos") + 1).alias("_up"), F.col("device").alias("from_id"))
-    parent = steps.select("request_id", "id", F.col("pos").alias("_up"), F.col("device").alias("to_id"))
-    links = child.join(parent, ["request_id", "id", "_up"], "inner").select("request_id", "from_id", "to_id")
-    segs = links.distinct()
+    chains = _route_chains(first_descendants(requests, lookup, limit), lookup)
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("hop") - 1),
+        lambda i: F.struct(F.element_at("chain", i + 1).alias("from_id"), F.element_at("chain", i + 2).alias("to_id")),
+    )
+    segs = chains.select("request_id", F.explode(pairs).alias("_s")).select("request_id", "_s.from_id", "_s.to_id")
     return (
-        segs.join(_coords(lookup, "from_"), "from_id", "inner")
+        segs.distinct()
+        .join(_coords(lookup, "from_"), "from_id", "inner")
         .join(_coords(lookup, "to_"), "to_id", "inner")
         .select("request_id", "from_id", "to_id", "from_lat", "from_lng", "to_lat", "to_lng")
     )

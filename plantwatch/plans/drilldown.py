@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.operators import drilldown as D
-from plantwatch.operators import health as H
 from plantwatch.operators import topology as TP
 from plantwatch.plans import inputs as I
 from plantwatch.schemas import LOOKUP_COLUMNS
 
 
 def lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """The device lookup table: devices, paths, health flag and level."""
-    topo = I.topology(spark, folder)
-    status = H.device_status(I.device_health(spark, folder, topo))
-    return D.device_lookup(topo, status)
+    """The stored device lookup table: devices, paths, health flag and level."""
+    return I.stored_lookup(spark, folder)
 
 
 def device_lookup(spark: SparkSession, folder: str) -> DataFrame:

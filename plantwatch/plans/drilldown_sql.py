@@ -65,3 +65,45 @@ SELECT f.request_id,
              WHERE u.request_id = f.request_id AND l.latitude IS NOT NULL AND l.longitude IS NOT NULL) AS INTEGER)
          AS points
 FROM found f"""
+
+_CHOSEN_CHAINS = """
+chosen AS (
+  SELECT request_id, id, hop FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY request_id ORDER BY hop, id) AS rn FROM down_rows d
+  ) WHERE rn <= 300
+),
+chain AS (
+  SELECT c.request_id, c.id, c.hop, 0 AS pos, c.id AS device FROM chosen c
+  UNION ALL
+  SELECT c.request_id, c.id, c.hop, CAST(u.pos AS INTEGER), u.anc
+  FROM chosen c JOIN lookup l ON l.id = c.id, UNNEST(l.node_path) WITH ORDINALITY AS u(anc, pos)
+  WHERE u.pos <= c.hop
+)"""
+
+DOWNSTREAM_ROUTES_SQL = with_base(_CHOSEN_CHAINS) + """
+SELECT c.request_id, c.id, c.hop,
+       COALESCE(list({'lat': l.latitude, 'lng': l.longitude} ORDER BY c.pos)
+                FILTER (WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL), []) AS route
+FROM chain c LEFT JOIN lookup l ON l.id = c.device
+GROUP BY c.request_id, c.id, c.hop"""
+
+ROUTE_SEGMENTS_SQL = with_base(
+    _CHOSEN_CHAINS,
+    """
+segs AS (
+  SELECT DISTINCT a.request_id, a.device AS from_id, b.device AS to_id
+  FROM chain a JOIN chain b ON a.request_id = b.request_id AND a.id = b.id AND b.pos = a.pos + 1
+)""",
+) + """
+SELECT s.request_id, s.from_id, s.to_id, f.latitude AS from_lat, f.longitude AS from_lng,
+       t.latitude AS to_lat, t.longitude AS to_lng
+FROM segs s JOIN lookup f ON f.id = s.from_id JOIN lookup t ON t.id = s.to_id
+WHERE f.latitude IS NOT NULL AND f.longitude IS NOT NULL AND t.latitude IS NOT NULL AND t.longitude IS NOT NULL"""
+
+MAP_MARKERS_SQL = with_base() + """
+SELECT x.request_id, l.id, l.gnis_id, l.device_type, l.latitude, l.longitude,
+       CASE WHEN l.mer_flag = 1 THEN '#FF0000' ELSE '#008000' END AS color,
+       'id: ' || l.id || ', gnis: ' || COALESCE(l.gnis_id, '') || ', type: ' || COALESCE(l.device_type, '') AS label
+FROM (SELECT request_id, id FROM up_rows UNION SELECT request_id, id FROM down_rows) x
+JOIN lookup l ON l.id = x.id
+WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL"""

@@ -81,3 +81,24 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 def only(df: DataFrame, columns: list[str]) -> DataFrame:
     """Project ``columns`` in order."""
     return df.select(*[F.col(c) for c in columns])
+
+
+_STORED_LOOKUP: dict[tuple, DataFrame] = {}
+
+
+def stored_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The device lookup table (devices, paths, health flag and level) as stored for drill-downs.
+
+    Built once per session and state of the devices and telemetry files, and
+    kept in the shared checkpoint folder, the way the streaming job keeps its
+    lookup table: drill-down jobs read it instead of recomputing the roll-up.
+    """
+    from plantwatch.operators.drilldown import device_lookup
+
+    paths = [table_path(folder, "devices"), table_path(folder, "wire_lines")]
+    key = (spark.sparkContext.applicationId, *paths, *[_fingerprint(spark, p) for p in paths])
+    if key not in _STORED_LOOKUP:
+        topo = topology(spark, folder)
+        status = H.device_status(device_health(spark, folder, topo))
+        _STORED_LOOKUP[key] = cut_lineage(device_lookup(topo, status))
+    return _STORED_LOOKUP[key]
