@@ -37,7 +37,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/plantwatch/{job}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared folder and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    The result has no lineage (a lost executor re-reads the files instead of
+    recomputing earlier stages), and the write runs the plan once.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
