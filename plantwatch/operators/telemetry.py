@@ -245,3 +245,45 @@ def unknown_house_readings(readings: DataFrame, households: DataFrame) -> DataFr
         F.countDistinct("equip_addr").alias("modems"),
         F.max("seq").alias("last_seq"),
     )
+
+
+def reading_lag_report(readings: DataFrame, lag_seconds: float = 3600.0) -> DataFrame:
+    """Per topic: readings, those whose event time lags the receive time by more than ``lag_seconds``,
+    readings without a readable event time, and the greatest lag in seconds.
+
+    ``readings`` needs ``topic``, ``recv_ts`` and ``event_ts``.  Delayed or
+    replayed telemetry shows up here before it skews the roll-up.
+    """
+    lag = F.unix_micros(F.col("recv_ts").cast("timestamp")) - F.unix_micros(F.col("event_ts"))
+    lag_s = (lag / F.lit(1_000_000.0)).alias("_lag")
+    return (
+        readings.select("topic", lag_s)
+        .groupBy("topic")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("readings"),
+            F.count(F.when(F.col("_lag") > F.lit(float(lag_seconds)), 1)).cast("long").alias("lagged"),
+            F.count(F.when(F.col("_lag").isNull(), 1)).cast("long").alias("untimed"),
+            F.max("_lag").alias("max_lag_seconds"),
+        )
+    )
+
+
+def silent_modems(readings: DataFrame, idle_seconds: float, clock_source: DataFrame | None = None) -> DataFrame:
+    """Modems not heard from for more than ``idle_seconds`` before the latest receive time.
+
+    Returns (hse_id, equip_addr, last_seq, last_recv_ts, silent_seconds).  The
+    clock is a one-row global aggregate attached with a broadcast equi-join on
+    a constant key.
+    """
+    source = clock_source if clock_source is not None else readings
+    clock = source.agg(F.max("recv_ts").alias("_now")).withColumn("_k", F.lit(1))
+    last = readings.groupBy("hse_id", "equip_addr").agg(
+        F.max("seq").alias("last_seq"), F.max("recv_ts").alias("last_recv_ts")
+    ).withColumn("_k", F.lit(1))
+    micros = F.unix_micros(F.col("_now").cast("timestamp")) - F.unix_micros(F.col("last_recv_ts").cast("timestamp"))
+    silent = micros / F.lit(1_000_000.0)
+    return (
+        last.join(F.broadcast(clock), "_k", "inner")
+        .select("hse_id", "equip_addr", "last_seq", "last_recv_ts", silent.alias("silent_seconds"))
+        .filter(F.col("silent_seconds") > F.lit(float(idle_seconds)))
+    )

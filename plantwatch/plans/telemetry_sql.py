@@ -49,3 +49,25 @@ SELECT hse_id, equip_addr, CAST(count(*) AS BIGINT) AS readings,
        CAST(count(*) FILTER (WHERE prev IS NOT NULL AND prev <> mer_flag) AS BIGINT) AS changes,
        CAST(sum(mer_flag) AS BIGINT) AS red_readings, arg_max(mer_flag, seq) AS last_flag
 FROM stepped GROUP BY hse_id, equip_addr"""
+
+READING_LAG_REPORT_SQL = with_base(
+    """
+timed AS (
+  SELECT m.topic, (epoch_us(r.recv_ts) - epoch_us(r.event_ts)) / 1000000.0 AS lag
+  FROM readings r JOIN (SELECT DISTINCT seq, topic FROM messages) m USING (seq)
+)"""
+) + """
+SELECT topic, CAST(count(*) AS BIGINT) AS readings, CAST(count(*) FILTER (WHERE lag > 3600) AS BIGINT) AS lagged,
+       CAST(count(*) FILTER (WHERE lag IS NULL) AS BIGINT) AS untimed, max(lag) AS max_lag_seconds
+FROM timed GROUP BY topic"""
+
+SILENT_MODEMS_SQL = with_base(
+    """
+last_heard AS (
+  SELECT hse_id, equip_addr, max(seq) AS last_seq, max(recv_ts) AS last_recv_ts FROM readings GROUP BY hse_id, equip_addr
+),
+clock AS (SELECT max(recv_ts) AS now FROM wire_lines)"""
+) + """
+SELECT hse_id, equip_addr, last_seq, last_recv_ts, (epoch_us(now) - epoch_us(last_recv_ts)) / 1000000.0 AS silent_seconds
+FROM last_heard, clock
+WHERE (epoch_us(now) - epoch_us(last_recv_ts)) / 1000000.0 > 86400"""
