@@ -178,24 +178,17 @@ def active_flags(
     """Keep the latest flags of houses heard from within ``idle_seconds`` of ``now``.
 
     ``readings`` carries ``hse_id`` and ``recv_ts``.  ``now`` defaults to the
-    greatest ``recv_ts`` of ``clock_source`` (or of ``readings``): a one-row
-    global aggregate, attached to the per-house last times by a broadcast
-    equi-join on a constant key, so nothing goes through the driver.
+    greatest ``recv_ts`` of ``clock_source`` (or of ``readings``), computed
+    once as a scalar subquery, so nothing goes through the driver.
     """
     if now is None:
         source = clock_source if clock_source is not None else readings
-        clock = source.agg(F.max("recv_ts").alias("_now"))
+        clock = source.select(F.max("recv_ts")).scalar()
     else:
-        clock = readings.sparkSession.range(1).select(F.lit(now).cast("timestamp").alias("_now"))
-    cutoff = clock.select(
-        F.lit(1).alias("_k"), (F.col("_now") - F.make_dt_interval(secs=F.lit(float(idle_seconds)))).alias("_cutoff")
-    )
-    last_heard = readings.groupBy("hse_id").agg(F.max("recv_ts").alias("_last")).withColumn("_k", F.lit(1))
-    live = (
-        last_heard.join(F.broadcast(cutoff), "_k", "inner")
-        .filter(F.col("_last") >= F.col("_cutoff"))
-        .select(F.col("hse_id").alias("_live"))
-    )
+        clock = F.lit(now).cast("timestamp")
+    cutoff = clock - F.make_dt_interval(secs=F.lit(float(idle_seconds)))
+    last_heard = readings.groupBy("hse_id").agg(F.max("recv_ts").alias("_last"))
+    live = last_heard.filter(F.col("_last") >= cutoff).select(F.col("hse_id").alias("_live"))
     return flags.join(live, flags["hse_id"].eqNullSafe(live["_live"]), "left_semi")
 
 

@@ -272,18 +272,15 @@ def silent_modems(readings: DataFrame, idle_seconds: float, clock_source: DataFr
     """Modems not heard from for more than ``idle_seconds`` before the latest receive time.
 
     Returns (hse_id, equip_addr, last_seq, last_recv_ts, silent_seconds).  The
-    clock is a one-row global aggregate attached with a broadcast equi-join on
-    a constant key.
+    clock is computed once as a scalar subquery.
     """
     source = clock_source if clock_source is not None else readings
-    clock = source.agg(F.max("recv_ts").alias("_now")).withColumn("_k", F.lit(1))
+    now = source.select(F.max(F.col("recv_ts").cast("timestamp"))).scalar()
     last = readings.groupBy("hse_id", "equip_addr").agg(
         F.max("seq").alias("last_seq"), F.max("recv_ts").alias("last_recv_ts")
-    ).withColumn("_k", F.lit(1))
-    micros = F.unix_micros(F.col("_now").cast("timestamp")) - F.unix_micros(F.col("last_recv_ts").cast("timestamp"))
+    )
+    micros = F.unix_micros(now) - F.unix_micros(F.col("last_recv_ts").cast("timestamp"))
     silent = micros / F.lit(1_000_000.0)
-    return (
-        last.join(F.broadcast(clock), "_k", "inner")
-        .select("hse_id", "equip_addr", "last_seq", "last_recv_ts", silent.alias("silent_seconds"))
-        .filter(F.col("silent_seconds") > F.lit(float(idle_seconds)))
+    return last.select("hse_id", "equip_addr", "last_seq", "last_recv_ts", silent.alias("silent_seconds")).filter(
+        F.col("silent_seconds") > F.lit(float(idle_seconds))
     )
