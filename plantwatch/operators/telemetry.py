@@ -115,6 +115,59 @@ def _checked(messages: DataFrame, value_col: str) -> DataFrame:
     return split_once(messages, value_col).withColumn("_valid", valid).withColumn("_reason", reason)
 
 
+def checked_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Non-blank messages with their split record, validity and reject reason.
+
+    Jobs that need both readings and rejects of the same messages can
+    persist this once and pass it to :func:`valid_readings` and
+    :func:`rejects_of`.
+    """
+    return _checked(messages, value_col)
+
+
+def valid_readings(checked: DataFrame, snr_bound: float = SNR_BOUND, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed readings of the valid rows of :func:`checked_messages` (repeats not removed)."""
+    return checked.filter(F.col("_valid")).select(
+        F.col("seq").cast("long").alias("seq"), *reading_values(F.col("_fields"), snr_bound), *keep
+    )
+
+
+def rejects_of(checked: DataFrame, value_col: str = "value") -> DataFrame:
+    """Rejected rows of :func:`checked_messages`: (seq, value, reason), one per seq."""
+    return checked.filter(~F.col("_valid")).select(
+        F.col("seq").cast("long").alias("seq"), F.col(value_col).alias("value"), F.col("_reason").alias("reason")
+    ).dropDuplicates(["seq"])
+
+
+def triage(messages: DataFrame, value_col: str = "value", snr_bound: float = SNR_BOUND) -> DataFrame:
+    """One narrow row per non-blank message: typed reading columns, ``_valid``, ``_reason``,
+    and the raw text only for rejected messages.
+
+    Parsing happens once; a job that needs both readings and rejects can
+    persist this and use :func:`triaged_readings` and :func:`triaged_rejects`.
+    """
+    checked = _checked(messages, value_col)
+    return checked.select(
+        F.col("seq").cast("long").alias("seq"),
+        *reading_values(F.col("_fields"), snr_bound),
+        "_valid",
+        "_reason",
+        F.when(~F.col("_valid"), F.col(value_col)).alias("_rejected"),
+    )
+
+
+def triaged_readings(triaged: DataFrame) -> DataFrame:
+    """Valid readings of :func:`triage` output (repeats not removed)."""
+    return triaged.filter(F.col("_valid")).select(*S.READING_COLUMNS)
+
+
+def triaged_rejects(triaged: DataFrame) -> DataFrame:
+    """Rejected messages of :func:`triage` output: (seq, value, reason), one per seq."""
+    return triaged.filter(~F.col("_valid")).select(
+        "seq", F.col("_rejected").alias("value"), F.col("_reason").alias("reason")
+    ).dropDuplicates(["seq"])
+
+
 def parse_readings(
     messages: DataFrame,
     value_col: str = "value",
@@ -130,21 +183,13 @@ def parse_readings(
     latest row per modem can skip it, since a repeated message changes nothing
     there.  ``keep`` names message columns to carry along (e.g. ``recv_ts``).
     """
-    checked = _checked(messages, value_col).filter(F.col("_valid"))
-    readings = checked.select(
-        F.col("seq").cast("long").alias("seq"), *reading_values(F.col("_fields"), snr_bound), *keep
-    )
+    readings = valid_readings(_checked(messages, value_col), snr_bound, keep)
     return readings.dropDuplicates(["seq"]) if distinct else readings
 
 
 def reading_rejects(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Messages that cannot be parsed, with the reason; blank ones are ignored."""
-    checked = _checked(messages, value_col).filter(~F.col("_valid"))
-    return checked.select(
-        F.col("seq").cast("long").alias("seq"),
-        F.col(value_col).alias("value"),
-        F.col("_reason").alias("reason"),
-    ).dropDuplicates(["seq"])
+    return rejects_of(_checked(messages, value_col), value_col)
 
 
 def signal_flags(readings: DataFrame, snr_bound: float = SNR_BOUND) -> DataFrame:

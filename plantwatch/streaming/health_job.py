@@ -31,7 +31,7 @@ from plantwatch import schemas as S
 from plantwatch.functions.rules import VOTE_THRESHOLD
 from plantwatch.operators import health as H
 from plantwatch.operators.drilldown import device_lookup
-from plantwatch.operators.telemetry import latest_flags, parse_readings, reading_rejects
+from plantwatch.operators.telemetry import latest_flags, triage, triaged_readings, triaged_rejects
 from plantwatch.sinks.keyed import KeyedTable, latest_by_key, merge_columns, replace_rows
 
 PREVIEW_SCHEMA = T.StructType(
@@ -145,13 +145,15 @@ class HealthJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of messages (seq, value, ...) to every table.
 
-        Intermediate results of the batch are persisted while it runs; every
-        table is read back from its files, so no lineage outlives a batch.
+        The raw batch (with its wide free-text field) is parsed once into
+        narrow rows that are persisted; readings and the quarantine both come
+        from them.
+        Every table is read back from its files, so no lineage outlives a batch.
         """
         version = batch_id + 1
-        self._held: list[DataFrame] = [batch.persist()]
+        self._held: list[DataFrame] = []
         try:
-            self._process(self._held[0], batch_id, version)
+            self._process(batch, batch_id, version)
         finally:
             for df in self._held:
                 df.unpersist()
@@ -163,12 +165,12 @@ class HealthJob:
 
     def _process(self, batch: DataFrame, batch_id: int, version: int) -> None:
         self._preview(batch, batch_id, "messages")
-        rejects = reading_rejects(batch)
+        triaged = self._keep(triage(batch))
+        rejects = triaged_rejects(triaged)
         rejects.write.mode("overwrite").parquet(f"{self.tables.quarantine}/batch={batch_id:012d}")
         self._preview(rejects, batch_id, "rejects")
 
-        fresh = latest_by_key(parse_readings(batch, distinct=False), READING_KEYS, "seq")
-        fresh = self._keep(fresh)
+        fresh = self._keep(triaged_readings(triaged))
         self._preview(fresh, batch_id, "readings")
 
         stored = latest_by_key(
