@@ -72,3 +72,15 @@ def read_history_file(spark: SparkSession, path: str) -> DataFrame:
     lead = F.substring_index("value", "|", 1)
     rest = F.expr("substring(value, length(substring_index(value, '|', 1)) + 2)")
     return lines.filter(lead.rlike(r"^\d+$")).select(lead.cast("long").alias("seq"), rest.alias("value"))
+
+
+def read_survey_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read the semicolon-separated tutorial file(s) as (line_no, line) text lines.
+
+    Lines are numbered from 1 in read order with ``zipWithIndex``, which
+    counts each partition first and then numbers them in parallel, so no
+    single task sees all lines.
+    """
+    lines = spark.read.text(path)
+    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
+    return spark.createDataFrame(numbered, "line_no long, line string")

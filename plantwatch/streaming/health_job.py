@@ -102,6 +102,7 @@ class HealthJob:
     tables: HealthTables
     threshold: float = VOTE_THRESHOLD
     preview_rows: int = 0
+    preview_to_console: bool = False
     _homes: DataFrame | None = field(default=None, init=False)
 
     def __post_init__(self):
@@ -133,6 +134,10 @@ class HealthJob:
     def _preview(self, df: DataFrame, batch_id: int, point: str) -> None:
         if self.preview_rows <= 0:
             return
+        if self.preview_to_console:
+            print(f"-- batch {batch_id}: {point}")
+            df.show(self.preview_rows, truncate=False)
+            return
         rows = df.limit(self.preview_rows).select(F.to_json(F.struct(*df.columns)).alias("row"))
         out = rows.select(
             F.lit(batch_id).cast("long").alias("batch_id"),

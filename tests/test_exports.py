@@ -109,3 +109,20 @@ def test_serving_store_query_reads_the_store(spark):
     want = [norm(r) for r in duck(path).execute(DS.DEVICE_LOOKUP_SQL.replace(
         "SELECT id, device_type", "SELECT count(*) FILTER (WHERE mer_flag = 1), min(id) FROM (SELECT id, device_type") + ")").fetchall()]
     assert got.count() == want[0][0]
+
+
+def test_survey_file_reader(spark, scratch_dir):
+    from plantwatch.operators.survey import survey_rows
+    from plantwatch.sources.files import read_survey_file
+    from plantwatch.sources.tables import read_table
+
+    folder = data_dir("odd")
+    table = read_table(spark, folder, "marketing_lines").orderBy("line_no")
+    path = f"{scratch_dir}/survey_txt"
+    table.select("line").coalesce(1).write.mode("overwrite").text(path)
+    lines = read_survey_file(spark, path)
+    got = [r.line for r in lines.orderBy("line_no").collect()]
+    assert got == [r.line for r in table.collect()]
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, len(got) + 1))
+    want = survey_rows(table).drop("line_no")
+    assert spark_rows(survey_rows(lines).drop("line_no")) == spark_rows(want)
