@@ -62,13 +62,29 @@ def upstream_devices(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def downstream_devices(requests: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every device below each found request, with its distance in hops."""
+def downstream_devices(requests: DataFrame, lookup: DataFrame, stored=None) -> DataFrame:
+    """Every device below each found request, with its distance in hops.
+
+    Without ``stored`` the closure is derived from the lookup's paths.  With
+    ``stored`` = (ancestry table, bucket function) the requests join the
+    stored ancestry on (bucket, ancestor), and only the bucket folders holding
+    requested ids are read: the set of requested bucket numbers (at most the
+    number of buckets) is fetched first and becomes a partition filter.  A
+    requested id appears as an ancestor only when it is a lookup device, so
+    joining the requests directly gives the found requests' rows.
+    """
+    cols = ["request_id", "id", "hop", "device_type", "upstream_device_id", "house_id", "mer_flag"]
+    if stored is not None:
+        table, bucket = stored
+        asked = requests.select("request_id", F.col("device_id").alias("ancestor")).withColumn(
+            "_bucket", bucket(F.col("ancestor"))
+        )
+        wanted = [r[0] for r in asked.select("_bucket").distinct().collect()]
+        pruned = table.filter(F.col("_bucket").isin(wanted))
+        return pruned.join(asked, ["_bucket", "ancestor"], "inner").select(*cols)
     found = found_requests(requests, lookup).select("request_id", F.col("device_id").alias("ancestor"))
     closure = ancestry(lookup, ["device_type", "upstream_device_id", "house_id", "mer_flag"])
-    return closure.join(found, "ancestor", "inner").select(
-        "request_id", "id", "hop", "device_type", "upstream_device_id", "house_id", "mer_flag"
-    )
+    return closure.join(found, "ancestor", "inner").select(*cols)
 
 
 def _point(lat, lng):

@@ -26,8 +26,9 @@ def upstream_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def downstream_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every device below each request, with its hop."""
-    return D.downstream_devices(I.requests(spark, folder), lookup(spark, folder))
+    """Every device below each request, with its hop, read from the stored ancestry table."""
+    stored = (I.stored_ancestry(spark, folder), I.ancestor_bucket)
+    return D.downstream_devices(I.requests(spark, folder), lookup(spark, folder), stored)
 
 
 def upstream_route(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,3 +102,36 @@ def stored_lookup(spark: SparkSession, folder: str) -> DataFrame:
         status = H.device_status(device_health(spark, folder, topo))
         _STORED_LOOKUP[key] = cut_lineage(device_lookup(topo, status))
     return _STORED_LOOKUP[key]
+
+
+# Hash buckets of the stored ancestry table; a drill-down reads only the buckets of its requested ids.
+ANCESTRY_BUCKETS = 64
+
+_STORED_ANCESTRY: dict[tuple, DataFrame] = {}
+
+
+def ancestor_bucket(col) -> "F.Column":
+    """Bucket of an ancestor id in the stored ancestry table."""
+    return F.pmod(F.xxhash64(col), F.lit(ANCESTRY_BUCKETS)).cast("int")
+
+
+def stored_ancestry(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, ancestor, hop, attributes of id, _bucket) for every device below every ancestor.
+
+    Written once per session and input state, partitioned by a hash bucket
+    of the ancestor: joining requests on (bucket, ancestor) lets dynamic
+    partition pruning skip every bucket no request falls in.
+    """
+    from plantwatch.operators.topology import ancestry
+
+    paths = [table_path(folder, "devices"), table_path(folder, "wire_lines")]
+    key = (spark.sparkContext.applicationId, *paths, *[_fingerprint(spark, p) for p in paths])
+    if key not in _STORED_ANCESTRY:
+        from plantwatch.storage import new_run_dir
+
+        lookup = stored_lookup(spark, folder)
+        rows = ancestry(lookup, ["device_type", "upstream_device_id", "house_id", "mer_flag"])
+        out = new_run_dir(spark, "ancestry")
+        rows.withColumn("_bucket", ancestor_bucket(F.col("ancestor"))).write.partitionBy("_bucket").parquet(out)
+        _STORED_ANCESTRY[key] = spark.read.parquet(out)
+    return _STORED_ANCESTRY[key]
