@@ -85,11 +85,20 @@ def merge_columns(current: DataFrame, updates: DataFrame, key: str, columns: lis
 class KeyedTable:
     """A keyed table kept as numbered Parquet snapshots in ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: list[str],
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
+        self.keep_versions = keep_versions
+        self._written: list[int] = []
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
@@ -122,6 +131,22 @@ class KeyedTable:
         """Write ``df`` as ``version`` (overwriting an unfinished or repeated write of it)."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         df.select(*cols).write.mode("overwrite").parquet(self.version_path(version))
+        if version not in self._written:
+            self._written.append(version)
+        self._drop_old_versions()
+
+    def _drop_old_versions(self) -> None:
+        """Delete versions this object wrote earlier in this run, beyond the newest ``keep_versions``.
+
+        Versions written by other runs or other writers are never touched.
+        """
+        if not self.keep_versions or len(self._written) <= self.keep_versions:
+            return
+        newest = sorted(self._written)
+        old, self._written = newest[: -self.keep_versions], newest[-self.keep_versions :]
+        for version in old:
+            path, fs = _fs(self.spark, self.version_path(version))
+            fs.delete(path, True)
 
     def create_if_absent(self, df: DataFrame | None = None) -> None:
         """Write version 0 from ``df`` (or empty) unless some version exists."""

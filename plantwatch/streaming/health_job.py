@@ -103,14 +103,16 @@ class HealthJob:
     threshold: float = VOTE_THRESHOLD
     preview_rows: int = 0
     preview_to_console: bool = False
+    keep_versions: int | None = 3
     _homes: DataFrame | None = field(default=None, init=False)
 
     def __post_init__(self):
-        self.readings = KeyedTable(self.spark, self.tables.readings, S.READING_SCHEMA, READING_KEYS)
-        self.health = KeyedTable(self.spark, self.tables.health, S.HEALTH_SCHEMA, ["id", "level"])
-        self.lookup = KeyedTable(self.spark, self.tables.lookup, S.LOOKUP_SCHEMA, ["id"])
+        keep = self.keep_versions
+        self.readings = KeyedTable(self.spark, self.tables.readings, S.READING_SCHEMA, READING_KEYS, keep)
+        self.health = KeyedTable(self.spark, self.tables.health, S.HEALTH_SCHEMA, ["id", "level"], keep)
+        self.lookup = KeyedTable(self.spark, self.tables.lookup, S.LOOKUP_SCHEMA, ["id"], keep)
         self.level_status = KeyedTable(
-            self.spark, self.tables.level_status, S.LEVEL_STATUS_SCHEMA, ["device_of_interest"]
+            self.spark, self.tables.level_status, S.LEVEL_STATUS_SCHEMA, ["device_of_interest"], keep
         )
 
     # -- set-up ---------------------------------------------------------------

@@ -60,7 +60,8 @@ def test_stream_in_batches_equals_batch(spark, folder):
     stream = telemetry_file_stream(spark, landing, max_files_per_trigger=1)
     q = start_health_stream(job, stream, f"{run}/checkpoint", {"availableNow": True})
     q.awaitTermination()
-    assert len(job.health.versions()) == PARTS + 1
+    # One snapshot per micro-batch; older ones written in this run are pruned.
+    assert job.health.versions() == [PARTS - 2, PARTS - 1, PARTS]
     check_tables(job, path)
 
 
