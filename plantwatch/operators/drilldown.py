@@ -119,14 +119,14 @@ def upstream_route(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def first_descendants(requests: DataFrame, lookup: DataFrame, limit: int = 300) -> DataFrame:
+def first_descendants(requests: DataFrame, lookup: DataFrame, limit: int = 300, stored=None) -> DataFrame:
     """Per request, the downstream devices with the smallest (hop, id), at most ``limit``.
 
     A ``row_number() <= limit`` filter: Spark plans it with a per-partition
     group limit before the shuffle, so even a request on a root sends at most
     ``limit`` rows per partition.
     """
-    down = downstream_devices(requests, lookup)
+    down = downstream_devices(requests, lookup, stored)
     w = Window.partitionBy("request_id").orderBy("hop", "id")
     return down.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= limit).drop("_rank")
 
@@ -139,14 +139,14 @@ def _route_chains(chosen: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def downstream_routes(requests: DataFrame, lookup: DataFrame, limit: int = 300) -> DataFrame:
+def downstream_routes(requests: DataFrame, lookup: DataFrame, limit: int = 300, stored=None) -> DataFrame:
     """Routes from the first ``limit`` descendants back up to each requested device.
 
     Each route is at most one path long, so it is grouped per (request,
     descendant); devices without both coordinates are skipped (``collect_list``
     drops the NULL points), leaving an empty route when none is located.
     """
-    chains = _route_chains(first_descendants(requests, lookup, limit), lookup)
+    chains = _route_chains(first_descendants(requests, lookup, limit, stored), lookup)
     steps = chains.select("request_id", "id", "hop", F.posexplode("chain").alias("_ord", "device"))
     located = steps.join(_coords(lookup, "_"), steps["device"] == F.col("_id"), "left")
     point = F.when(
@@ -158,9 +158,9 @@ def downstream_routes(requests: DataFrame, lookup: DataFrame, limit: int = 300)
     )
 
 
-def route_segments(requests: DataFrame, lookup: DataFrame, limit: int = 300) -> DataFrame:
+def route_segments(requests: DataFrame, lookup: DataFrame, limit: int = 300, stored=None) -> DataFrame:
     """Distinct (child, parent) steps of the chosen downstream routes, both ends located."""
-    chains = _route_chains(first_descendants(requests, lookup, limit), lookup)
+    chains = _route_chains(first_descendants(requests, lookup, limit, stored), lookup)
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("hop") - 1),
         lambda i: F.struct(F.element_at("chain", i + 1).alias("from_id"), F.element_at("chain", i + 2).alias("to_id")),
@@ -174,10 +174,10 @@ def route_segments(requests: DataFrame, lookup: DataFrame, limit: int = 300) ->
     )
 
 
-def map_markers(requests: DataFrame, lookup: DataFrame) -> DataFrame:
+def map_markers(requests: DataFrame, lookup: DataFrame, stored=None) -> DataFrame:
     """One coloured marker per distinct located device upstream or downstream of each request."""
     up = upstream_devices(requests, lookup).select("request_id", "id")
-    down = downstream_devices(requests, lookup).select("request_id", "id")
+    down = downstream_devices(requests, lookup, stored).select("request_id", "id")
     devices = up.unionByName(down).distinct()
     attrs = lookup.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "id", "gnis_id", "device_type", "latitude", "longitude", "mer_flag"
@@ -201,10 +201,10 @@ def map_markers(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def traversal_summary(requests: DataFrame, lookup: DataFrame) -> DataFrame:
+def traversal_summary(requests: DataFrame, lookup: DataFrame, stored=None) -> DataFrame:
     """Per request, direction and hop: number of devices and their sorted ids."""
     up = upstream_devices(requests, lookup).select("request_id", F.lit("upstream").alias("direction"), "hop", "id")
-    down = downstream_devices(requests, lookup).select(
+    down = downstream_devices(requests, lookup, stored).select(
         "request_id", F.lit("downstream").alias("direction"), "hop", "id"
     )
     return up.unionByName(down).groupBy("request_id", "direction", "hop").agg(
@@ -246,10 +246,10 @@ def children_of(requests: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def drill_request_summary(requests: DataFrame, lookup: DataFrame) -> DataFrame:
+def drill_request_summary(requests: DataFrame, lookup: DataFrame, stored=None) -> DataFrame:
     """Every request answered in one pass: found, upstream size, downstream size and red below."""
     up = upstream_devices(requests, lookup).groupBy("request_id").agg(F.count(F.lit(1)).alias("upstream"))
-    down = downstream_devices(requests, lookup).groupBy("request_id").agg(
+    down = downstream_devices(requests, lookup, stored).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("downstream"), F.count(F.when(F.col("mer_flag") == 1, 1)).alias("red_downstream")
     )
     found = found_requests(requests, lookup).select("request_id", F.lit(True).alias("_found"))

@@ -15,6 +15,11 @@ def lookup(spark: SparkSession, folder: str) -> DataFrame:
     return I.stored_lookup(spark, folder)
 
 
+def ancestry(spark: SparkSession, folder: str):
+    """The stored ancestry table with its bucket function, for bucket-pruned downstream reads."""
+    return (I.stored_ancestry(spark, folder), I.ancestor_bucket)
+
+
 def device_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup table serving drill-downs."""
     return lookup(spark, folder).select(*LOOKUP_COLUMNS)
@@ -27,8 +32,7 @@ def upstream_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def downstream_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Every device below each request, with its hop, read from the stored ancestry table."""
-    stored = (I.stored_ancestry(spark, folder), I.ancestor_bucket)
-    return D.downstream_devices(I.requests(spark, folder), lookup(spark, folder), stored)
+    return D.downstream_devices(I.requests(spark, folder), lookup(spark, folder), ancestry(spark, folder))
 
 
 def upstream_route(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,22 +42,22 @@ def upstream_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def downstream_routes(spark: SparkSession, folder: str, limit: int = 300) -> DataFrame:
     """Routes from up to ``limit`` descendants back to each requested device."""
-    return D.downstream_routes(I.requests(spark, folder), lookup(spark, folder), limit)
+    return D.downstream_routes(I.requests(spark, folder), lookup(spark, folder), limit, ancestry(spark, folder))
 
 
 def route_segments(spark: SparkSession, folder: str, limit: int = 300) -> DataFrame:
     """Distinct segments of the downstream routes."""
-    return D.route_segments(I.requests(spark, folder), lookup(spark, folder), limit)
+    return D.route_segments(I.requests(spark, folder), lookup(spark, folder), limit, ancestry(spark, folder))
 
 
 def map_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Coloured markers for every device up- or downstream of each request."""
-    return D.map_markers(I.requests(spark, folder), lookup(spark, folder))
+    return D.map_markers(I.requests(spark, folder), lookup(spark, folder), ancestry(spark, folder))
 
 
 def traversal_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Ids and counts per request, direction and hop."""
-    return D.traversal_summary(I.requests(spark, folder), lookup(spark, folder))
+    return D.traversal_summary(I.requests(spark, folder), lookup(spark, folder), ancestry(spark, folder))
 
 
 def device_by_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +77,7 @@ def flagged_devices(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def drill_request_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered in one batch."""
-    return D.drill_request_summary(I.requests(spark, folder), lookup(spark, folder))
+    return D.drill_request_summary(I.requests(spark, folder), lookup(spark, folder), ancestry(spark, folder))
 
 
 def children_of(spark: SparkSession, folder: str) -> DataFrame:
