@@ -83,7 +83,16 @@ def merge_columns(current: DataFrame, updates: DataFrame, key: str, columns: lis
 
 
 class KeyedTable:
-    """A keyed table kept as numbered Parquet snapshots in ``path``."""
+    """A keyed table kept as numbered Parquet snapshots and deltas in ``path``.
+
+    ``v=<n>`` folders are complete snapshots; ``d=<n>`` folders hold only the
+    rows changed at version ``n``.  :meth:`write_changes` appends a delta and,
+    every ``compact_every`` versions, writes a full snapshot instead, so a
+    stream writes what it changed rather than the whole table each batch.
+    Reading merges the newest snapshot with the deltas after it: the row with
+    the greatest ``order`` column wins when one is given (e.g. ``seq``),
+    otherwise the row of the newest version.
+    """
 
     def __init__(
         self,
@@ -92,61 +101,122 @@ class KeyedTable:
         schema: T.StructType,
         keys: list[str],
         keep_versions: int | None = None,
+        order: str | None = None,
+        compact_every: int = 10,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.keep_versions = keep_versions
-        self._written: list[int] = []
+        self.order = order
+        self.compact_every = max(1, compact_every)
+        self._written: list[tuple[str, int]] = []
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
 
-    def versions(self) -> list[int]:
-        """Complete versions, ascending."""
+    def delta_path(self, version: int) -> str:
+        return f"{self.path}/d={version:012d}"
+
+    def _complete(self, prefix: str) -> list[int]:
         root, fs = _fs(self.spark, self.path)
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
+            if status.isDirectory() and name.startswith(prefix):
                 marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _SUCCESS)
                 if fs.exists(marker):
-                    found.append(int(name[2:]))
+                    found.append(int(name[len(prefix):]))
         return sorted(found)
 
+    def versions(self) -> list[int]:
+        """Complete snapshot versions, ascending."""
+        return self._complete("v=")
+
+    def deltas(self) -> list[int]:
+        """Complete delta versions, ascending."""
+        return self._complete("d=")
+
     def exists(self) -> bool:
         return bool(self.versions())
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (below ``before`` when given); empty when there is none."""
-        candidates = [v for v in self.versions() if before is None or v < before]
-        if not candidates:
+        """The table as of the newest version below ``before`` (all versions when ``None``)."""
+        snaps = [v for v in self.versions() if before is None or v < before]
+        base_version = snaps[-1] if snaps else -1
+        deltas = [d for d in self.deltas() if d > base_version and (before is None or d < before)]
+        parts = []
+        if snaps:
+            parts.append(
+                self.spark.read.schema(self.schema).parquet(self.version_path(base_version)).withColumn(
+                    "_version", F.lit(base_version)
+                )
+            )
+        for d in deltas:
+            parts.append(
+                self.spark.read.schema(self.schema).parquet(self.delta_path(d)).withColumn("_version", F.lit(d))
+            )
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(candidates[-1]))
+        if len(parts) == 1:
+            return parts[0].drop("_version")
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        order = self.order or "_version"
+        if self.order:
+            rows = rows.drop("_version")
+        return latest_by_key(rows, self.keys, order).select(*[f.name for f in self.schema.fields])
+
+    def _cast(self, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` (overwriting an unfinished or repeated write of it)."""
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        df.select(*cols).write.mode("overwrite").parquet(self.version_path(version))
-        if version not in self._written:
-            self._written.append(version)
+        """Write ``df`` as the full snapshot ``version`` (overwriting an unfinished or repeated write of it)."""
+        self._cast(df).write.mode("overwrite").parquet(self.version_path(version))
+        self._remember("v", version)
+
+    def write_changes(self, changes: DataFrame, version: int) -> None:
+        """Record the rows changed at ``version``: a delta, or a full snapshot every ``compact_every`` versions."""
+        changes = self._cast(changes)
+        if version % self.compact_every == 0 or not self.exists():
+            current = self.read(before=version)
+            if self.order:
+                merged = latest_by_key(current.unionByName(changes), self.keys, self.order)
+            else:
+                merged = replace_rows(current, changes, self.keys)
+            self.write(merged, version)
+        else:
+            changes.write.mode("overwrite").parquet(self.delta_path(version))
+            self._remember("d", version)
+
+    def _remember(self, kind: str, version: int) -> None:
+        if (kind, version) not in self._written:
+            self._written.append((kind, version))
         self._drop_old_versions()
 
     def _drop_old_versions(self) -> None:
-        """Delete versions this object wrote earlier in this run, beyond the newest ``keep_versions``.
+        """Delete snapshots and deltas this object wrote earlier in this run that no read needs.
 
-        Versions written by other runs or other writers are never touched.
+        The newest ``keep_versions`` snapshots it wrote are kept, with every
+        delta after the oldest of them; versions written by other runs or
+        writers are never touched.
         """
-        if not self.keep_versions or len(self._written) <= self.keep_versions:
+        if not self.keep_versions:
+            return
+        snaps = sorted(v for k, v in self._written if k == "v")
+        if len(snaps) <= self.keep_versions:
             return
-        newest = sorted(self._written)
-        old, self._written = newest[: -self.keep_versions], newest[-self.keep_versions :]
-        for version in old:
-            path, fs = _fs(self.spark, self.version_path(version))
-            fs.delete(path, True)
+        floor = snaps[-self.keep_versions]
+        for kind, version in list(self._written):
+            if version < floor:
+                target = self.version_path(version) if kind == "v" else self.delta_path(version)
+                path, fs = _fs(self.spark, target)
+                fs.delete(path, True)
+                self._written.remove((kind, version))
 
     def create_if_absent(self, df: DataFrame | None = None) -> None:
         """Write version 0 from ``df`` (or empty) unless some version exists."""

@@ -12,11 +12,13 @@ Each micro-batch, inside ``foreachBatch``:
    the touched devices into the lookup table and the level-status table.
 
 Every table is a :class:`~plantwatch.sinks.keyed.KeyedTable` whose version is
-``batch_id + 1`` (version 0 holds the initial load), always rebuilt from the
-versions below it.  A batch replayed after a crash therefore rewrites the
-same snapshots with the same content, and Spark's checkpoint (offsets and
-commits) makes sure every message is read: results never depend on batch
-boundaries, replays or duplicate deliveries.
+``batch_id + 1`` (version 0 holds the initial load).  A batch writes only the
+rows it changed, as a delta; every ``compact_every`` batches a full snapshot
+is written instead.  Each version is derived from the versions below it, so a
+batch replayed after a crash rewrites the same files with the same content,
+and Spark's checkpoint (offsets and commits) makes sure every message is
+read: results never depend on batch boundaries, replays or duplicate
+deliveries.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from plantwatch.functions.rules import VOTE_THRESHOLD
 from plantwatch.operators import health as H
 from plantwatch.operators.drilldown import device_lookup
 from plantwatch.operators.telemetry import latest_flags, triage, triaged_readings, triaged_rejects
-from plantwatch.sinks.keyed import KeyedTable, latest_by_key, merge_columns, replace_rows
+from plantwatch.sinks.keyed import KeyedTable, latest_by_key, merge_columns
 
 PREVIEW_SCHEMA = T.StructType(
     [
@@ -104,15 +106,21 @@ class HealthJob:
     preview_rows: int = 0
     preview_to_console: bool = False
     keep_versions: int | None = 3
+    compact_every: int = 10
     _homes: DataFrame | None = field(default=None, init=False)
 
     def __post_init__(self):
-        keep = self.keep_versions
-        self.readings = KeyedTable(self.spark, self.tables.readings, S.READING_SCHEMA, READING_KEYS, keep)
-        self.health = KeyedTable(self.spark, self.tables.health, S.HEALTH_SCHEMA, ["id", "level"], keep)
-        self.lookup = KeyedTable(self.spark, self.tables.lookup, S.LOOKUP_SCHEMA, ["id"], keep)
+        keep, every = self.keep_versions, self.compact_every
+        self.readings = KeyedTable(
+            self.spark, self.tables.readings, S.READING_SCHEMA, READING_KEYS, keep, order="seq", compact_every=every
+        )
+        self.health = KeyedTable(
+            self.spark, self.tables.health, S.HEALTH_SCHEMA, ["id", "level"], keep, compact_every=every
+        )
+        self.lookup = KeyedTable(self.spark, self.tables.lookup, S.LOOKUP_SCHEMA, ["id"], keep, compact_every=every)
         self.level_status = KeyedTable(
-            self.spark, self.tables.level_status, S.LEVEL_STATUS_SCHEMA, ["device_of_interest"], keep
+            self.spark, self.tables.level_status, S.LEVEL_STATUS_SCHEMA, ["device_of_interest"], keep,
+            compact_every=every,
         )
 
     # -- set-up ---------------------------------------------------------------
@@ -177,14 +185,12 @@ class HealthJob:
         rejects.write.mode("overwrite").parquet(f"{self.tables.quarantine}/batch={batch_id:012d}")
         self._preview(rejects, batch_id, "rejects")
 
-        fresh = self._keep(triaged_readings(triaged))
+        fresh = self._keep(latest_by_key(triaged_readings(triaged), READING_KEYS, "seq"))
         self._preview(fresh, batch_id, "readings")
 
-        stored = latest_by_key(
-            self.readings.read(before=version).unionByName(fresh.select(*S.READING_COLUMNS)), READING_KEYS, "seq"
-        )
-        self.readings.write(stored, version)
-        stored = self.readings.read()
+        # Readings: the batch's latest row per modem is appended; reads keep the greatest seq.
+        self.readings.write_changes(fresh, version)
+        stored = self.readings.read(before=version + 1)
         self._preview(stored, batch_id, "stored_readings")
 
         homes = self.homes()
@@ -227,22 +233,18 @@ class HealthJob:
         self._preview(recount.filter(F.col("level") == 0), batch_id, "household_health")
         self._preview(recount.filter(F.col("level") > 0), batch_id, "upper_health")
 
-        health = replace_rows(self.health.read(before=version), recount, ["id", "level"])
-        self.health.write(health, version)
-        health = self.health.read()
+        # Health: the recounted rows replace their keys.
+        self.health.write_changes(recount, version)
 
         touched_ids = touched.select("id").distinct()
-        status = H.device_status(health.join(touched_ids, "id", "left_semi"), self.threshold)
-        status = self._keep(status)
+        health = self.health.read(before=version + 1).join(touched_ids, "id", "left_semi")
+        status = self._keep(H.device_status(health, self.threshold))
         self._preview(status, batch_id, "status")
 
-        lookup = merge_columns(
-            self.lookup.read(before=version),
-            status.select("id", F.col("flag").alias("mer_flag"), F.col("level").alias("topology_level")),
-            "id",
-            ["mer_flag", "topology_level"],
-        )
-        self.lookup.write(lookup, version)
+        # Lookup: flag and level of the touched devices change, their other columns stay.
+        current = self.lookup.read(before=version).join(status.select("id"), "id", "left_semi")
+        updates = status.select("id", F.col("flag").alias("mer_flag"), F.col("level").alias("topology_level"))
+        self.lookup.write_changes(merge_columns(current, updates, "id", ["mer_flag", "topology_level"]), version)
 
         next_up = self.topo.select(F.col("id").alias("device_of_interest"), F.get("node_path", 0).alias("_next"))
         level_rows = status.select(
@@ -250,9 +252,7 @@ class HealthJob:
         ).join(next_up, "device_of_interest", "left").select(
             "device_of_interest", "mer_flag", F.col("_next").alias("next_device_of_interest"), "topology_level"
         )
-        self.level_status.write(
-            replace_rows(self.level_status.read(before=version), level_rows, ["device_of_interest"]), version
-        )
+        self.level_status.write_changes(level_rows, version)
 
     # -- reading the results --------------------------------------------------
 

@@ -50,18 +50,19 @@ def check_tables(job, folder):
     assert spark_rows(job.quarantine()) == duck_rows(con, XS.STREAM_QUARANTINE_SQL)
 
 
-@pytest.mark.parametrize("folder", ["odd"])
-def test_stream_in_batches_equals_batch(spark, folder):
-    path = data_dir(folder)
+@pytest.mark.parametrize("compact_every,snapshots,deltas", [(10, [0], [1, 2, 3, 4]), (2, [0, 2, 4], [1, 3]), (1, [2, 3, 4], [])])
+def test_stream_in_batches_equals_batch(spark, compact_every, snapshots, deltas):
+    path = data_dir("odd")
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = f"{run}/landing"
     move_into(land_in_parts(spark, path), landing)
-    job = HealthJob(spark, inputs.topology(spark, path), HealthTables(f"{run}/out"))
+    job = HealthJob(spark, inputs.topology(spark, path), HealthTables(f"{run}/out"), compact_every=compact_every)
     stream = telemetry_file_stream(spark, landing, max_files_per_trigger=1)
     q = start_health_stream(job, stream, f"{run}/checkpoint", {"availableNow": True})
     q.awaitTermination()
-    # One snapshot per micro-batch; older ones written in this run are pruned.
-    assert job.health.versions() == [PARTS - 2, PARTS - 1, PARTS]
+    # Deltas between snapshots; snapshots this run wrote beyond the newest three are pruned.
+    assert job.health.versions() == snapshots
+    assert job.health.deltas() == deltas
     check_tables(job, path)
 
 
