@@ -115,25 +115,15 @@ def _checked(messages: DataFrame, value_col: str) -> DataFrame:
     return split_once(messages, value_col).withColumn("_valid", valid).withColumn("_reason", reason)
 
 
-def checked_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Non-blank messages with their split record, validity and reject reason.
-
-    Jobs that need both readings and rejects of the same messages can
-    persist this once and pass it to :func:`valid_readings` and
-    :func:`rejects_of`.
-    """
-    return _checked(messages, value_col)
-
-
 def valid_readings(checked: DataFrame, snr_bound: float = SNR_BOUND, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed readings of the valid rows of :func:`checked_messages` (repeats not removed)."""
+    """Typed readings of the valid rows of checked messages (repeats not removed)."""
     return checked.filter(F.col("_valid")).select(
         F.col("seq").cast("long").alias("seq"), *reading_values(F.col("_fields"), snr_bound), *keep
     )
 
 
 def rejects_of(checked: DataFrame, value_col: str = "value") -> DataFrame:
-    """Rejected rows of :func:`checked_messages`: (seq, value, reason), one per seq."""
+    """Rejected rows of checked messages: (seq, value, reason), one per seq."""
     return checked.filter(~F.col("_valid")).select(
         F.col("seq").cast("long").alias("seq"), F.col(value_col).alias("value"), F.col("_reason").alias("reason")
     ).dropDuplicates(["seq"])

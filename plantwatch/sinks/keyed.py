@@ -43,11 +43,6 @@ def latest_by_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     ]).select(*df.columns)
 
 
-def upsert_rows(current: DataFrame, changes: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Whole-row upsert: for every key keep the row with the greatest ``order``."""
-    return latest_by_key(current.unionByName(changes.select(*current.columns)), keys, order)
-
-
 def replace_rows(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """Whole-row upsert where each change replaces the current row of its key."""
     cond: Column | None = None

@@ -26,12 +26,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the session's shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/plantwatch/{job}-{uuid.uuid4().hex}"
