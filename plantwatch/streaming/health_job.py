@@ -59,6 +59,15 @@ PREVIEW_POINTS = (
 
 READING_KEYS = ["hse_id", "equip_addr"]
 
+SEED_SCHEMA = T.StructType(
+    [
+        T.StructField("hse_id", T.StringType()),
+        T.StructField("equip_addr", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("mer_flag", T.IntegerType()),
+    ]
+)
+
 
 @dataclass
 class HealthTables:
@@ -90,6 +99,10 @@ class HealthTables:
     def preview(self) -> str:
         return f"{self.root}/preview"
 
+    @property
+    def seed_flags(self) -> str:
+        return f"{self.root}/seed_flags"
+
 
 @dataclass
 class HealthJob:
@@ -107,6 +120,7 @@ class HealthJob:
     preview_to_console: bool = False
     keep_versions: int | None = 3
     compact_every: int = 10
+    initial_flags: DataFrame | None = None
     _homes: DataFrame | None = field(default=None, init=False)
 
     def __post_init__(self):
@@ -122,6 +136,7 @@ class HealthJob:
             self.spark, self.tables.level_status, S.LEVEL_STATUS_SCHEMA, ["device_of_interest"], keep,
             compact_every=every,
         )
+        self.seeds = KeyedTable(self.spark, self.tables.seed_flags, SEED_SCHEMA, READING_KEYS, order="seq")
 
     # -- set-up ---------------------------------------------------------------
 
@@ -132,12 +147,36 @@ class HealthJob:
         return self._homes
 
     def prepare(self) -> None:
-        """Create every table that does not exist yet (version 0)."""
-        empty_status = self.spark.createDataFrame([], "id string, level int, total long, red long, flag int")
+        """Create every table that does not exist yet (version 0).
+
+        With ``initial_flags`` (hse_id, equip_addr, seq, mer_flag saved by an
+        earlier run) the job starts from them: the latest saved flag per modem
+        is kept, version 0 of the health, lookup and status tables is the
+        roll-up of those flags, and later readings win over a saved flag only
+        with a greater ``seq``.
+        """
+        if self.initial_flags is not None and not self.seeds.exists():
+            cols = ["hse_id", "equip_addr", "seq", F.col("mer_flag").cast("int").alias("mer_flag")]
+            self.seeds.write(latest_by_key(self.initial_flags.select(*cols), READING_KEYS, "seq"), 0)
+        seeded = self.seeds.read()
+        health = H.device_health(seeded.select("hse_id", "equip_addr", "mer_flag"), self.homes(), self.threshold)
+        status = H.device_status(health, self.threshold)
         self.readings.create_if_absent()
-        self.health.create_if_absent()
-        self.lookup.create_if_absent(device_lookup(self.topo, empty_status))
-        self.level_status.create_if_absent()
+        self.health.create_if_absent(health.select(*S.HEALTH_COLUMNS))
+        self.lookup.create_if_absent(device_lookup(self.topo, status))
+        self.level_status.create_if_absent(self._level_rows(status))
+
+    def _level_rows(self, status: DataFrame) -> DataFrame:
+        next_up = self.topo.select(F.col("id").alias("device_of_interest"), F.get("node_path", 0).alias("_next"))
+        return (
+            status.select(
+                F.col("id").alias("device_of_interest"),
+                F.col("flag").alias("mer_flag"),
+                F.col("level").alias("topology_level"),
+            )
+            .join(next_up, "device_of_interest", "left")
+            .select("device_of_interest", "mer_flag", F.col("_next").alias("next_device_of_interest"), "topology_level")
+        )
 
     # -- one micro-batch ------------------------------------------------------
 
@@ -227,7 +266,9 @@ class HealthJob:
             "left_semi",
         ).select("id", "house_id", "node_path").distinct()
         houses = affected.select(F.col("house_id").alias("hse_id")).distinct()
-        flags = latest_flags(stored.join(houses, "hse_id", "left_semi"))
+        saved = self.seeds.read().join(houses, "hse_id", "left_semi")
+        heard = stored.join(houses, "hse_id", "left_semi").select("hse_id", "equip_addr", "seq", "mer_flag")
+        flags = latest_flags(saved.unionByName(heard))
         recount = H.device_health(flags, affected, self.threshold).join(touched, ["id", "level"], "left_semi")
         recount = self._keep(recount.select(*S.HEALTH_COLUMNS))
         self._preview(recount.filter(F.col("level") == 0), batch_id, "household_health")
@@ -246,13 +287,7 @@ class HealthJob:
         updates = status.select("id", F.col("flag").alias("mer_flag"), F.col("level").alias("topology_level"))
         self.lookup.write_changes(merge_columns(current, updates, "id", ["mer_flag", "topology_level"]), version)
 
-        next_up = self.topo.select(F.col("id").alias("device_of_interest"), F.get("node_path", 0).alias("_next"))
-        level_rows = status.select(
-            F.col("id").alias("device_of_interest"), F.col("flag").alias("mer_flag"), F.col("level").alias("topology_level")
-        ).join(next_up, "device_of_interest", "left").select(
-            "device_of_interest", "mer_flag", F.col("_next").alias("next_device_of_interest"), "topology_level"
-        )
-        self.level_status.write_changes(level_rows, version)
+        self.level_status.write_changes(self._level_rows(status), version)
 
     # -- reading the results --------------------------------------------------
 

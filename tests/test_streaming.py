@@ -92,6 +92,20 @@ def test_stream_restart_equals_batch(spark):
     check_tables(second, path)
 
 
+def test_seeded_stream_equals_seeded_batch(spark):
+    from plantwatch.plans import health_sql as HS
+
+    path = data_dir("odd")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{run}/landing"
+    move_into(land_in_parts(spark, path, 2), landing)
+    prior = read_table(spark, path, "prior_flags")
+    job = HealthJob(spark, inputs.topology(spark, path), HealthTables(f"{run}/out"), initial_flags=prior)
+    stream = telemetry_file_stream(spark, landing, max_files_per_trigger=1)
+    start_health_stream(job, stream, f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert spark_rows(job.health.read()) == duck_rows(duck(path), HS.SEEDED_HEALTH_SQL)
+
+
 def test_registered_stream_and_snapshot(spark):
     path = data_dir("sf0.001")
     want = duck_rows(duck(path), XS.DEVICE_HEALTH_STREAM_SQL)
