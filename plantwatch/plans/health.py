@@ -9,6 +9,7 @@ from plantwatch.functions.rules import VOTE_THRESHOLD
 from plantwatch.operators import health as H
 from plantwatch.plans import inputs as I
 from plantwatch.sources.tables import read_table
+from plantwatch.storage import cut_lineage
 
 HEALTH = ["id", "level", "total", "red", "flag"]
 
@@ -35,9 +36,14 @@ def grandparent_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def health_by_children(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll-up where each reporting child has one vote."""
+    """Roll-up where each reporting child has one vote.
+
+    The three levels read the per-modem latest flags, which are written once
+    to the shared folder so the telemetry is parsed a single time.
+    """
     topo = I.topology(spark, folder)
-    return H.health_by_children(I.latest_flags(spark, folder), I.households(topo)).select(*HEALTH)
+    flags = cut_lineage(I.latest_flags(spark, folder), "latest-flags")
+    return H.health_by_children(flags, I.households(topo)).select(*HEALTH)
 
 
 def level_contributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +98,9 @@ def node_health_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impacted_households(spark: SparkSession, folder: str) -> DataFrame:
-    """Households beneath each red upstream device."""
+    """Households beneath each red upstream device (health written once, read by both branches)."""
     topo = I.topology(spark, folder)
-    health = I.device_health(spark, folder, topo)
+    health = cut_lineage(I.device_health(spark, folder, topo), "health")
     status = H.device_status(health)
     return H.impacted_households(status, I.households(topo), health.filter(F.col("level") == 0))
 
