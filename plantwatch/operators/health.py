@@ -146,11 +146,10 @@ def all_level_health(flags: DataFrame, households: DataFrame, threshold: float =
     path.
     """
     base = reporting_households(flags, households).withColumn("home_flag", vote_flag("red", "total", threshold))
-    own = base.select("id", "total", "red", "home_flag")
-    above = ancestry(base, ["total", "red", "home_flag"]).select(
-        F.col("ancestor").alias("id"), "total", "red", "home_flag"
-    )
-    rows = own.unionByName(above).groupBy("id").agg(
+    # The household itself and every ancestor, in one explode over a single pass of the data.
+    targets = F.concat(F.array(F.col("id")), F.coalesce(F.col("node_path"), F.array().cast("array<string>")))
+    spread = base.select(F.explode(targets).alias("id"), "total", "red", "home_flag")
+    rows = spread.groupBy("id").agg(
         F.count(F.lit(1)).cast("long").alias("households"),
         F.sum("home_flag").cast("long").alias("red_households"),
         F.sum("total").cast("long").alias("total"),

@@ -70,9 +70,16 @@ def expiring_health(spark: SparkSession, folder: str, idle_seconds: float = 60.0
     """Roll-up that forgets households silent for longer than ``idle_seconds``."""
     topo = I.topology(spark, folder)
     readings = I.readings(spark, folder, distinct=False, keep=("recv_ts",))
-    from plantwatch.operators.telemetry import latest_flags
-
-    flags = H.active_flags(latest_flags(readings), readings, idle_seconds, now, clock_source=I.messages(spark, folder))
+    # Latest flag and last receive time per modem in one aggregation, written once for both uses.
+    per_modem = cut_lineage(
+        readings.groupBy("hse_id", "equip_addr").agg(
+            F.max("seq").alias("seq"), F.max_by("mer_flag", "seq").alias("mer_flag"), F.max("recv_ts").alias("recv_ts")
+        ),
+        "modem-last",
+    )
+    flags = H.active_flags(
+        per_modem.drop("recv_ts"), per_modem, idle_seconds, now, clock_source=I.messages(spark, folder)
+    )
     return H.device_health(flags, I.households(topo)).select(*HEALTH)
 
 
