@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantwatch.llm.components import connected_components
+from plantwatch.llm.joins import small_side
 from plantwatch.llm.text_arrays import mix64, shingle_sets, text_slices, words_of
 from plantwatch.sources.tables import read_table
 from plantwatch.storage import cut_lineage
 
-#: Up to this many rows (8 bytes each) a list of document ids is broadcast; a longer one is joined by a shuffle.
-BROADCAST_IDS = 4_000_000
-
 
 class Plan(NamedTuple):
     """How documents of one size band are indexed."""
@@ -184,9 +182,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
     first = cut_lineage(shared.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
     involved = cut_lineage(first.select("a").union(first.select("b")).distinct().toDF("doc_id"), "compared")
-    if involved.count() <= BROADCAST_IDS:
-        involved = F.broadcast(involved)
-    sets = cut_lineage(_shingled(docs.join(involved, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "shingles")
+    sets = cut_lineage(_shingled(docs.join(small_side(involved), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "shingles")
     links = cut_lineage(_similar(first, sets, percent), "similar")
     groups = connected_components(links)
 

@@ -88,6 +88,15 @@ def words_of(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, brea
     return Words(mix64(np.add.reduceat(values, begins)), starts, ends, first)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans that follow each other from the first byte to the last."""
+    lengths = np.diff(starts, append=len(data))
+    base = np.full(int(lengths.max()), _BASE, dtype=np.uint64)
+    base[0] = 1
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    return mix64(np.add.reduceat(_BYTE_VALUES[data] * np.multiply.accumulate(base)[place], starts))
+
+
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``size`` words.
 
