@@ -23,6 +23,10 @@ from plantwatch.sources.tables import read_table
 from plantwatch.storage import cut_lineage
 
 
+#: Groups of documents to compare are cut into blocks of about this many.
+BLOCK_DOCUMENTS = 2048
+
+
 class Plan(NamedTuple):
     """How documents of one size band are indexed."""
 
@@ -144,15 +148,61 @@ def shingle_counts(docs: DataFrame, words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_shingles long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar, by comparing whole sets."""
-    with_a = pairs.join(sets.toDF("a", "set_a"), "a")
-    with_both = with_a.join(sets.toDF("b", "set_b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    either = F.size("set_a") + F.size("set_b") - F.col("common")
-    return (
-        with_both.withColumn("common", common).where(F.col("common") * 100 >= F.lit(percent).cast("long") * either).select("a", "b")
-    )
+def linked_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets that connect the same groups as all similar pairs do.
+
+    Equal sets are taken as one. All others are compared with the first, which is often enough; then each set
+    outside the largest group so far is compared with all sets, through an index from shingles to sets.
+    """
+    seen: dict[bytes, int] = {}
+    same = [seen.setdefault(s.tobytes(), i) for i, s in enumerate(sets)]
+    links = [(j, i) for i, j in enumerate(same) if i != j]
+    some = list(seen.values())
+    if len(some) == 1:
+        return links
+    sizes = np.array([len(sets[i]) for i in some])
+    owner = np.repeat(np.arange(len(some)), sizes)
+    _, shingle = np.unique(np.concatenate([sets[i] for i in some]), return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    owners, begins = owner[order], np.concatenate(([0], np.cumsum(np.bincount(shingle))))
+    own = np.split(shingle, np.cumsum(sizes)[:-1])
+    group = np.arange(len(some))
+
+    def compare(i: int) -> None:
+        lengths = begins[own[i] + 1] - begins[own[i]]
+        at = np.arange(lengths.sum()) + np.repeat(begins[own[i]] - (np.cumsum(lengths) - lengths), lengths)
+        common = np.bincount(owners[at], minlength=len(some))
+        for j in np.flatnonzero((common * 100 >= percent * (sizes + sizes[i] - common)) & (group != group[i])).tolist():
+            if group[j] != group[i]:
+                links.append((some[i], some[j]))
+                group[group == group[j]] = group[i]
+
+    compare(0)
+    largest = np.bincount(group).argmax()
+    for i in np.flatnonzero(group != largest).tolist():
+        compare(i)
+    return links
+
+
+def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among documents with the same leader. Large groups are compared block by block, each pair of blocks in a task of its own."""
+    parts = F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int")
+    blocks = members.groupBy("leader").agg(parts.alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    # The leader goes to every pair of blocks: most documents of a group are linked through it.
+    every = F.flatten(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.transform(F.sequence(i, F.col("parts") - 1), lambda j: F.struct(i.alias("low"), j.alias("high")))))
+    mine = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, own).alias("low"), F.greatest(i, own).alias("high")))
+    sent = members.join(blocks, "leader").select("leader", "doc_id", F.explode(F.when(F.col("leader") == F.col("doc_id"), every).otherwise(mine)).alias("meeting"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, lists = rows.column("doc_id").to_numpy(), rows.column("shingles").combine_chunks()
+        values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        first = np.argsort(ids, kind="stable")
+        links = linked_within([values[offsets[i] : offsets[i + 1]] for i in first.tolist()], percent)
+        pairs = ids[first][np.array(links, dtype=np.int64).reshape(-1, 2)]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return sent.join(sets, "doc_id").groupBy("leader", "meeting").applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -163,46 +213,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     documents. Returns (id, component_id) for documents with a similar one; component_id is the
     smallest doc_id of the group.
 
-    1. Every document sends a key for each of its segments; keys that only one document has are dropped.
-    2. Documents that share a key are compared with the smallest id among them, which settles groups
-       of copies of any size with one comparison for each member.
-    3. Where that comparison failed, a key holds unlike documents. All its documents that are not yet in
-       one group are compared pairwise, so no similar pair is missed.
+    1. Every document sends a key for each of its segments; keys that only one document has are dropped. The smallest
+       id with a key leads the documents that share it.
+    2. All documents with the same leader are compared by their whole sets. Any two similar documents share a key and so a leader.
+    3. The links found, no more than needed to connect each group, are joined into components.
 
     Rows without doc_id or words take no part, and rows that repeat a doc_id count once. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     same = Window.partitionBy("key")
-    shared = cut_lineage(
-        _indexed(docs, words, percent)
-        .withColumns({"leader": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
-        .where("leader < last")
-        .drop("last"),
-        "shared-segments",
-    )
-    first = cut_lineage(shared.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    involved = cut_lineage(first.select("a").union(first.select("b")).distinct().toDF("doc_id"), "compared")
-    sets = cut_lineage(_shingled(docs.join(small_side(involved), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "shingles")
-    links = cut_lineage(_similar(first, sets, percent), "similar")
-    groups = connected_components(links)
-
-    unlike = first.join(links, ["a", "b"], "left_anti")
-    group_a = groups.toDF("a", "group_a")
-    group_b = groups.toDF("b", "group_b")
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    unlike = cut_lineage(unlike.join(group_a, "a", "left").join(group_b, "b", "left").where(apart).select("a", "b"), "unlike")
-    mixed = shared.join(unlike.toDF("leader", "doc_id"), ["leader", "doc_id"], "left_semi").select("key").distinct()
-    members = shared.join(mixed, "key", "left_semi").select("key", "doc_id", "leader").where("doc_id != leader")
-    members = cut_lineage(
-        members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "key", "doc_id", F.coalesce("component_id", "doc_id").alias("group")
-        ),
-        "mixed-segments",
-    )
-    left, right = members.toDF("key", "a", "group_a"), members.toDF("key", "b", "group_b")
-    rest = left.join(right, "key").where("group_a < group_b").select("a", "b").distinct()
-    more = cut_lineage(_similar(rest, sets, percent), "similar")
-    return groups if more.isEmpty() else connected_components(links.union(more))
+    shared = _indexed(docs, words, percent).withColumns({"leader": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
+    members = cut_lineage(shared.where("leader < last").select("leader", "doc_id").distinct(), "members")
+    involved = cut_lineage(members.select("doc_id").distinct(), "compared")
+    sets = _shingled(docs.join(small_side(involved), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"])
+    return connected_components(_linked(members, sets, percent))
 
 
 def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
