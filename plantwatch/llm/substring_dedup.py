@@ -41,7 +41,7 @@ def chunk_starts(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int = CHUNK_
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, begin, size, digest) of every chunk that is long enough; positions are in bytes."""
+    """(doc_id, place, begin, size, digest) of every chunk that is long enough, counted by ``place``; positions are in bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,17 +52,19 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 sizes = np.diff(starts, append=len(data))
                 text = np.searchsorted(bounds, starts, side="right") - 1
                 long = sizes >= SHORTEST_CHUNK
+                place = np.arange(long.sum()) - np.searchsorted(text[long], text[long])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, end - row).take(pa.array(text[long])),
+                        pa.array(place, pa.int32()),
                         pa.array((starts - bounds[text])[long], pa.int32()),
                         pa.array(sizes[long], pa.int32()),
                         pa.array(span_hashes(data, starts)[long].view(np.int64)),
                     ],
-                    ["doc_id", "begin", "size", "digest"],
+                    ["doc_id", "place", "begin", "size", "digest"],
                 )
 
-    return docs.mapInArrow(cut, "doc_id long, begin int, size int, digest long")
+    return docs.mapInArrow(cut, "doc_id long, place int, begin int, size int, digest long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -75,8 +77,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chunks = _chunks(docs.select("doc_id", "text").where("doc_id is not null"))
     owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
     again = chunks.join(owners.drop("last_doc"), "digest").where("doc_id != first_doc")
-    found = again.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("begin", "size", "first_doc"))).alias("chunks"))
-    spans = F.transform("chunks", lambda c: F.struct(c["begin"].alias("begin"), (c["begin"] + c["size"]).alias("end"), c["first_doc"].alias("first_doc")))
+    found = again.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("begin", "size", "first_doc", "place"))).alias("chunks"))
+    spans = F.transform("chunks", lambda c: F.struct(c["begin"].alias("begin"), (c["begin"] + c["size"]).alias("end"), c["first_doc"].alias("first_doc"), c["place"].alias("place")))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,13 +92,15 @@ _PASSAGES = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("fi
 
 
 def _joined(chunks: list[dict]) -> list[dict]:
-    """Join chunks with no more than a few short ones between them, and keep what is long enough."""
+    """Join chunks that follow each other, with only short ones between them, and keep what is long enough."""
     passages: list[dict] = []
+    last = -2
     for c in chunks:
-        if passages and c["begin"] - passages[-1]["end"] < 2 * SHORTEST_CHUNK:
+        if c["place"] == last + 1:
             passages[-1]["end"] = c["end"]
         else:
-            passages.append(dict(c))
+            passages.append({k: c[k] for k in ("begin", "end", "first_doc")})
+        last = c["place"]
     return [p for p in passages if p["end"] - p["begin"] >= SHORTEST_PASSAGE]
 
 
