@@ -278,6 +278,10 @@ def as_strings(df: DataFrame) -> DataFrame:
             text = F.array_join(c, "|")
         else:
             text = c.cast("string")
+        if field.dataType.typeName() in ("double", "float"):
+            # Very small and large numbers come as 1.0E-4; write them out, with at least one decimal.
+            plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+            text = F.when(F.contains(text, F.lit("E")), F.coalesce(plain, text)).otherwise(text)
         cols.append(F.coalesce(F.trim(text), F.lit("")).alias(field.name))
     return df.select(*cols)
 

@@ -174,7 +174,7 @@ def parse_readings(
     there.  ``keep`` names message columns to carry along (e.g. ``recv_ts``).
     """
     readings = valid_readings(_checked(messages, value_col), snr_bound, keep)
-    return readings.dropDuplicates(["seq"]) if distinct else readings
+    return readings.distinct() if distinct else readings
 
 
 def reading_rejects(messages: DataFrame, value_col: str = "value") -> DataFrame:

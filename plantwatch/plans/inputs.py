@@ -32,10 +32,15 @@ _STORED_TOPOLOGY: dict[tuple, DataFrame] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    # Every data file counts: a folder's own time and size say nothing about the files inside it.
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    return (status.getModificationTime(), status.getLen())
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getModificationTime(), f.getLen()))
+    return tuple(sorted(found))
 
 
 def topology(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ WIRE_LINE_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("topic", T.StringType()),
-        T.StructField("recv_ts", T.TimestampType()),
+        T.StructField("recv_ts", T.TimestampNTZType()),
         T.StructField("value", T.StringType()),
     ]
 )

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -295,7 +296,9 @@ class HealthJob:
         """Every rejected message once, with its reason."""
         try:
             rows = self.spark.read.schema(S.REJECT_SCHEMA).parquet(f"{self.tables.quarantine}/batch=*")
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], S.REJECT_SCHEMA)
         return rows.dropDuplicates(["seq"])
 

@@ -172,3 +172,40 @@ def test_payload_ingest_matches_brute_force(spark, folder):
     assert bad == sorted(want_bad, key=lambda t: tuple("" if x is None else x for x in t)) or sorted(
         bad, key=repr
     ) == sorted(want_bad, key=repr)
+
+
+def test_landing_keeps_every_message_over_restarts(spark, scratch_dir):
+    """Messages spread over batches that each span the whole time range all arrive, once each."""
+    from plantwatch.streaming.landing import read_landed, start_landing
+
+    run = tempfile.mkdtemp(dir=scratch_dir)
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/wire_lines.parquet")
+    for part in range(4):
+        lines.where(F.pmod(F.hash("value"), F.lit(4)) == part).write.mode("append").parquet(f"{run}/landing")
+        stream = telemetry_file_stream(spark, f"{run}/landing")
+        start_landing(stream, f"{run}/raw", f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    landed = read_landed(spark, f"{run}/raw")
+    assert landed.schema == lines.select(landed.columns).schema
+    assert landed.exceptAll(lines.distinct()).isEmpty() and lines.distinct().exceptAll(landed).isEmpty()
+
+
+def test_kafka_records_of_two_topics_stay_apart(spark):
+    from plantwatch.sources.streams import kafka_messages
+
+    # Made-up records: the same partition and offsets in both topics, the later ones in topic a.
+    rows = [("a", 0, k, 1_770_000_000 + 2 * k + 1, b"x") for k in range(50)] + [("b", 0, k, 1_770_000_000 + 2 * k, b"y") for k in range(50)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, at long, value binary")
+    got = kafka_messages(records.withColumn("timestamp", F.timestamp_seconds("at")), "a, b")
+    assert got.select("seq").distinct().count() == 100
+    assert [r.value for r in got.orderBy("seq").collect()] == ["y", "x"] * 50
+
+
+def test_stored_topology_follows_files_inside_a_folder(spark, scratch_dir):
+    from plantwatch.plans import inputs
+
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    devices = spark.read.parquet(f"{data_dir('sf0.001')}/devices.parquet")
+    devices.limit(20).coalesce(1).write.parquet(f"{folder}/devices.parquet")
+    before = inputs.topology(spark, folder).count()
+    devices.coalesce(1).write.mode("append").parquet(f"{folder}/devices.parquet")
+    assert inputs.topology(spark, folder).count() > before
