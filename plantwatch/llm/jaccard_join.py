@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.llm.components import connected_components
@@ -110,20 +110,18 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.Array, list[np
         yield batch.column(0).slice(begin, end - begin), list(shingle_sets(words_of(data, bounds, True), words))
 
 
-def _indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, key): the index entries of every document."""
+def _profiled(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, digest, check, keys) for every row; ``digest`` and ``check`` together stand for the whole shingle set."""
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sets in _sets(batch, words):
+                digests = np.array([(mix64(s).sum(dtype=np.uint64), mix64(~s).sum(dtype=np.uint64)) for s in sets], dtype=np.uint64).view(np.int64)
                 keys = [segment_keys(s, percent) if len(s) else s for s in sets]
-                rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-                if len(rows):
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(rows)), pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "key"]
-                    )
+                columns = [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), _lists(keys)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "check", "keys"])
 
-    return docs.mapInArrow(index, "doc_id long, key long")
+    return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest long, check long, keys array<long>")
 
 
 def _shingled(docs: DataFrame, words: int) -> DataFrame:
@@ -137,17 +135,6 @@ def _shingled(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(shingle, "doc_id long, shingles array<long>")
 
 
-def shingle_counts(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, n_shingles) for every row: the number of distinct runs of ``words`` words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, sets in _sets(batch, words):
-                yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "n_shingles"])
-
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_shingles long")
-
-
 def linked_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between similar sets that connect the same groups as all similar pairs do.
 
@@ -205,42 +192,47 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sent.join(sets, "doc_id").groupBy("leader", "meeting").applyInArrow(compare, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The group of every document that is similar to another one.
+def _members(profiles: DataFrame) -> DataFrame:
+    """(leader, doc_id): documents that share a key, under the smallest doc_id that has it.
+
+    Minima are combined before the shuffle and joined back, so a key of very many documents never has to fit in one task.
+    """
+    index = profiles.select("doc_id", F.explode("keys").alias("key"))
+    leaders = index.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
+    leaders = cut_lineage(leaders.select("key", "leader"), "shared-keys")
+    return cut_lineage(index.join(small_side(leaders), "key").select("leader", "doc_id").distinct(), "members")
+
+
+def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
+    """Every document with its group of similar ones: doc_id, n_shingles, component_id.
 
     Documents are similar if their sets of ``words``-word shingles (A-Z folded, words split at ASCII white space) share
     at least ``percent`` of their union; a shorter text is one shingle. Groups are joined through similar
-    documents. Returns (id, component_id) for documents with a similar one; component_id is the
-    smallest doc_id of the group.
+    documents, and component_id is the smallest doc_id of the group. A document without a similar one is its own group.
 
-    1. Every document sends a key for each of its segments; keys that only one document has are dropped. The smallest
+    1. Equal sets are found by digest and go on as one document, the one with the smallest doc_id.
+    2. Each document has a key for each of its segments; keys that only one document has are dropped. The smallest
        id with a key leads the documents that share it.
-    2. All documents with the same leader are compared by their whole sets. Any two similar documents share a key and so a leader.
-    3. The links found, no more than needed to connect each group, are joined into components.
+    3. All documents with the same leader are compared by their whole sets. Any two similar documents share a key and so a leader.
+    4. The links found, no more than needed to connect each group, are joined into components.
 
-    Rows without doc_id or words take no part, and rows that repeat a doc_id count once. Other columns are ignored.
+    Texts that are null, empty or blank have 0 shingles and no similar ones. Rows without a doc_id keep a null component_id, and
+    rows that repeat a doc_id are compared once. Other columns are ignored. An empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
-    same = Window.partitionBy("key")
-    shared = _indexed(docs, words, percent).withColumns({"leader": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
-    members = cut_lineage(shared.where("leader < last").select("leader", "doc_id").distinct(), "members")
+    docs = docs.select("doc_id", "text")
+    profiles = cut_lineage(_profiled(docs, words, percent), "profiles")
+    same = ["digest", "check"]
+    usable = profiles.where("doc_id is not null and n_shingles > 0")
+    copied = usable.groupBy(same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copied = cut_lineage(copied.drop("copies"), "equal-sets")
+    members = _members(usable.join(small_side(copied), same, "left").where("first is null or doc_id = first"))
     involved = cut_lineage(members.select("doc_id").distinct(), "compared")
     sets = _shingled(docs.join(small_side(involved), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"])
-    return connected_components(_linked(members, sets, percent))
-
-
-def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
-    """Every document with its group of similar ones: doc_id, n_shingles, component_id.
-
-    See :func:`similar_documents`. A document without a similar one is its own group. Texts that are null, empty or
-    blank have 0 shingles. Rows without a doc_id keep a null component_id. An empty table gives no rows.
-    """
-    groups = similar_documents(docs, words, percent).withColumnRenamed("id", "doc_id")
-    return (
-        shingle_counts(docs, words)
-        .join(groups, "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    )
+    groups = cut_lineage(connected_components(_linked(members, sets, percent)), "groups")
+    copied = cut_lineage(copied.join(groups, F.col("first") == F.col("id"), "left").select(*same, F.coalesce("component_id", "first").alias("copy_group")), "copy-groups")
+    found = profiles.drop("keys").join(small_side(copied), same, "left").join(small_side(groups.withColumnRenamed("id", "doc_id")), "doc_id", "left")
+    group = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.coalesce("copy_group", "component_id"))
+    return found.select("doc_id", "n_shingles", F.coalesce(group, "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -248,8 +240,8 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     All columns are kept as they are; documents without words and rows without doc_id stay.
     """
-    extra = similar_documents(docs, words, percent).where("id != component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    extra = cut_lineage(jaccard_groups(docs, words, percent).where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    return docs.join(small_side(extra), "doc_id", "left_anti").select(docs.columns)
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
