@@ -142,7 +142,11 @@ def _cells(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _links(points: DataFrame, cosine: float) -> DataFrame:
-    """All pairs (a, b) of different vectors with the same label and length whose cosine is at least ``cosine``."""
+    """(id, linked, others): what each meeting of two blocks found for a vector that has links there.
+
+    Vectors are linked if they have the same label and length and a cosine of at least ``cosine``. ``others`` is the number of vectors linked directly,
+    copies included, and ``linked`` the first of the vectors that links within the meeting lead to. So a group adds a row for each vector, not for each pair.
+    """
     spark = points.sparkSession
     points, pivots = _cells(points)
     reach = float(np.sqrt(2 - 2 * cosine)) + 2 * _SLACK
@@ -164,23 +168,42 @@ def _links(points: DataFrame, cosine: float) -> DataFrame:
         .withColumn("near", F.explode("near"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("near.parts") - 1)))
         .withColumn("other", F.struct(F.col("near.cell").alias("cell"), "part"))
-        .select("label", "dims", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("left"), "id", "embedding")
+        .select("label", "dims", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("left"), (F.col("own") == F.col("other")).alias("same"), "id", "copies", "embedding")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[rows["left"]], rows[~rows["left"]]
-        right = left if not len(right) else right
-        out = pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        if len(left) and len(right):
-            x, y = _matrix(left["embedding"]), _matrix(right["embedding"])
-            i, j = close_pairs(_unit(x), _unit(y), cosine)
-            exact = np.einsum("ij,ij->i", x[i], y[j]) / (np.linalg.norm(x[i], axis=1) * np.linalg.norm(y[j], axis=1))
-            a, b = left["id"].to_numpy()[i], right["id"].to_numpy()[j]
-            keep = (exact >= cosine) & (a != b)
-            out = pd.DataFrame({"a": np.minimum(a, b)[keep], "b": np.maximum(a, b)[keep]}).drop_duplicates()
+        here = np.flatnonzero(rows["left"])
+        there = here if rows["same"].iloc[0] else np.flatnonzero(~rows["left"])
+        out = pd.DataFrame({"id": [], "linked": [], "others": []}, dtype="int64")
+        if len(here) and len(there):
+            vectors, ids, copies = _matrix(rows["embedding"]), rows["id"].to_numpy(), rows["copies"].to_numpy()
+            unit = _unit(vectors)
+            i, j = close_pairs(unit[here], unit[there], cosine)
+            i, j = here[i], there[j]
+            lengths = np.linalg.norm(vectors, axis=1)
+            keep = (np.einsum("ij,ij->i", vectors[i], vectors[j]) / (lengths[i] * lengths[j]) >= cosine) & (i != j)
+            i, j = i[keep], j[keep]
+            if here is not there:  # a block compared with itself finds each pair both ways
+                i, j = np.concatenate((i, j)), np.concatenate((j, i))
+            others = np.zeros(len(rows), dtype=np.int64)
+            np.add.at(others, i, copies[j])
+            found = others > 0
+            out = pd.DataFrame({"id": ids[found], "linked": ids[_first_linked(len(rows), i, j)][found], "others": others[found]})
         return out
 
-    return sent.groupBy("label", "dims", "low", "high").applyInPandas(compare, "a long, b long")
+    return sent.groupBy("label", "dims", "low", "high").applyInPandas(compare, "id long, linked long, others long")
+
+
+def _first_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` positions, the first one that links lead to; every link is given both ways."""
+    first = np.arange(n)
+    while True:
+        lower = first.copy()
+        np.minimum.at(lower, i, first[j])
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -195,11 +218,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     usable = rows.where("usable").drop("usable")
     same = ["label", "embedding"]
     classes = cut_lineage(usable.where("vec_id is not null").groupBy(same).agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies")), "classes")
-    links = cut_lineage(_links(classes.select("id", "label", "embedding", F.size("embedding").alias("dims")), cosine).distinct(), "links")
-    copies = classes.select(F.col("id").alias("other"), "copies")
-    both = links.toDF("id", "other").union(links.select("b", "a"))
-    linked = both.join(copies, "other").groupBy("id").agg(F.sum("copies").alias("others"))
-    classes = classes.join(linked, "id", "left").join(connected_components(links), "id", "left")
+    links = cut_lineage(_links(classes.select("id", "copies", "label", "embedding", F.size("embedding").alias("dims")), cosine), "links")
+    linked = links.groupBy("id").agg(F.sum("others").alias("others"))
+    classes = classes.join(linked, "id", "left").join(connected_components(links.select("id", "linked")), "id", "left")
     classes = classes.select(*same, (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"), F.coalesce("component_id", "id").alias("group"))
     known = usable.join(classes, same).select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.col("group").alias("component_id"))
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

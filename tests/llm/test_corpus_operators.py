@@ -182,7 +182,9 @@ def test_token_counts_equal_library_at_every_budget(docs):
             assert (texts()[r.doc_id] or "").startswith(r.text) and len(library.encode(r.text)) <= budget
 
 
-def test_embeddings_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [4096, 20])
+def test_embeddings_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(12, 16))
     vectors = [(centres[k % 12] + 0.12 * rng.normal(size=16)).astype(np.float32).tolist() for k in range(150)]
