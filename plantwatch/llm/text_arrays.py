@@ -21,7 +21,7 @@ _FOLD[ord("A") : ord("Z") + 1] += 32
 # One random 64-bit value per byte, and an odd base: a word's hash is the sum of byte value x base^position.
 _BYTE_VALUES = np.random.default_rng(20260214).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):

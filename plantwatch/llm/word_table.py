@@ -11,7 +11,7 @@ import pyarrow as pa
 from plantwatch.llm.text_arrays import Words, text_slices, words_of
 
 #: Texts are taken together up to about this many bytes, so that their distinct words are worked on once.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 4 << 20
 
 
 class Ragged(NamedTuple):
