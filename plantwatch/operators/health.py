@@ -272,12 +272,13 @@ def health_updates(readings: DataFrame, threshold: float = VOTE_THRESHOLD) -> Da
     by the change of that modem's flag.  Both are prefix sums computed with
     range partitioning (see :mod:`plantwatch.operators.sequence`), so a
     building with a huge share of the messages is still spread over many
-    tasks.
+    tasks. A modem's readings stay in order within its house, so both sums
+    share one partitioning by house and ``seq``.
     """
-    from plantwatch.operators.sequence import running_sums, with_previous
+    from plantwatch.operators.sequence import ranged, running_sums, with_previous
 
     r = readings.select("seq", "hse_id", "equip_addr", F.col("mer_flag").cast("long").alias("mer_flag"))
-    prev = with_previous(r, ["hse_id", "equip_addr"], "seq", "mer_flag", "_prev")
+    prev = with_previous(ranged(r, ["hse_id"], "seq"), ["hse_id", "equip_addr"], "seq", "mer_flag", "_prev")
     deltas = {
         "total": F.when(F.col("_prev").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"),
         "red": (F.col("mer_flag") - F.coalesce(F.col("_prev"), F.lit(0))).cast("long"),

@@ -34,9 +34,17 @@ def ranged(df: DataFrame, keys: list[str], order: str, partitions: int | None =
     return cut_lineage(tagged)
 
 
+def _tagged(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    # A table from ``ranged`` is used as it is, so that one partitioning serves several steps.
+    return df if _PART in df.columns else ranged(df, keys, order)
+
+
 def with_previous(df: DataFrame, keys: list[str], order: str, value: str, alias: str) -> DataFrame:
-    """Add ``alias``: the ``value`` of the previous row of the same key by ``order`` (NULL for the first)."""
-    t = ranged(df, keys, order)
+    """Add ``alias``: the ``value`` of the previous row of the same key by ``order`` (NULL for the first).
+
+    A table that :func:`ranged` made by some of ``keys`` and the same ``order`` keeps its partition numbers.
+    """
+    t = _tagged(df, keys, order)
     local = Window.partitionBy(_PART, *keys).orderBy(order)
     t = t.withColumn("_local_prev", F.lag(value).over(local)).withColumn("_local_rank", F.row_number().over(local))
     last = t.groupBy(_PART, *keys).agg(F.max(F.struct(order, value)).alias("_last"))
@@ -48,14 +56,15 @@ def with_previous(df: DataFrame, keys: list[str], order: str, value: str, alias:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
     joined = t.join(carry, cond, "left")
     prev = F.when(F.col("_local_rank") == 1, F.col("_carry")).otherwise(F.col("_local_prev"))
+    added = [c for c in (_PART,) if c not in df.columns]
     return joined.withColumn(alias, prev).drop(
-        _PART, "_local_prev", "_local_rank", "_c_part", "_carry", *[f"_c_{k}" for k in keys]
+        *added, "_local_prev", "_local_rank", "_c_part", "_carry", *[f"_c_{k}" for k in keys]
     )
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Column]) -> DataFrame:
     """Add running totals per key in ``order`` (rows up to and including the current one)."""
-    t = ranged(df, keys, order)
+    t = _tagged(df, keys, order)
     for name, expr in sums.items():
         t = t.withColumn(f"_v_{name}", expr)
     local = Window.partitionBy(_PART, *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
