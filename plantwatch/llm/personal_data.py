@@ -33,7 +33,7 @@ _LOCAL = r"A-Za-z0-9._%+\x02-"
 _EMAIL = rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++\x02[A-Za-z0-9\x02-]++"
 _IP = r"[0-9](?<![0-9].)[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9][0-9\x01]++"
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: Candidates for the labelers: runs of letters and digits in which a letter follows a digit.
 _TOKEN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9]++[A-Za-z])[A-Za-z0-9]{12,}+"
 _CUES = r"(?i)(?:token|secret|passw(?:or)?[dt]|api.?key|key|clave|cl[eé]|mot de passe|schl[uü]ssel|ssn|iban)\W{0,6}$"

@@ -133,7 +133,7 @@ def test_personal_data_equals_plain_patterns(spark):
     rows = [
         None, "", "a@b.c@d.e x", "a@b.cc+x@y.z", "1.2.3.4.5.6.7.8 001.2.3.255 256.1.1.1 1.2.3", "4111 1111-1111 1111 4111111111111112",
         "+1 (234) 567-8901, +12 +1234567890123456", "é😀 a.b@c-d.e. x..y@z.w", "a@b..c", "1\x012@a.b", "7 " * 4000, "a." * 3000 + "@" + "b." * 3000 + "c",
-        'token = "00aa11bb22cc33dd44ee55ff66aa77bb88cc99dd"',
+        "10.0.0.1 127.0.0.1 1.1.1.0 000.00.0.000 0.0.0.256 0001.0.0.00255 0.0.0.0300", 'token = "00aa11bb22cc33dd44ee55ff66aa77bb88cc99dd"',
     ]
     got = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
     for r in got:
