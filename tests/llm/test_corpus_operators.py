@@ -219,6 +219,21 @@ def test_repeated_lines_leave_one(spark):
     assert got[3].text == "" and got[4].text is None and got[5].text == "" and got[None].text == line
 
 
+def test_similar_lines_of_one_template_equal_brute_force(spark):
+    # Made-up lines: a long common beginning, an ending of their own, and for each a copy with one more word.
+    template = words(45, 50)
+    lines = [f"{template} {words(12, 2000 + k)}" for k in range(150)]
+    lines += [f"{x} {words(1, 3000 + k)}" for k, x in enumerate(lines)]
+    lines += [words(n, 4000 + n) for n in range(8, 40)] + [words(n, 4000 + n) + " more" for n in range(8, 40)]
+    sets = [set(re.findall(line_dedup._SHINGLES, x)) for x in lines]
+    for percent in (80, 90):
+        links = [(a, b) for a, b in combinations(range(len(lines)), 2) if len(sets[a] & sets[b]) * 100 >= len(sets[a] | sets[b]) * percent]
+        expected = {i for i, first in groups(links, range(len(lines))).items() if i != first}
+        got = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), percent)
+        assert {r.doc_id for r in got.collect()} == expected
+        assert 100 < len(expected) < 250
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # Made-up insults: forms of two stems that ordinary texts never have.
     rows, labels = [], []
