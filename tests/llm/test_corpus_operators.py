@@ -219,6 +219,12 @@ def test_repeated_lines_leave_one(spark):
     assert got[3].text == "" and got[4].text is None and got[5].text == "" and got[None].text == line
 
 
+def test_short_lines_repeat_if_they_hold_a_few_words(spark):
+    rows = [(1, "Under the MIT License.\n}\n* * *\nend if"), (2, "x\n under the MIT license.\n}\n* * *\nend if"), (3, "版权所有不得转载"), (4, "版权所有不得转载\n版权")]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.repeats) for r in got) == [(2, [1]), (4, [0])]
+
+
 def test_similar_lines_of_one_template_equal_brute_force(spark):
     # Made-up lines: a long common beginning, an ending of their own, and for each a copy with one more word.
     template = words(45, 50)
