@@ -225,6 +225,12 @@ def test_short_lines_repeat_if_they_hold_a_few_words(spark):
     assert sorted((r.doc_id, r.repeats) for r in got) == [(2, [1]), (4, [0])]
 
 
+def test_one_more_character_leaves_most_shingles_of_text_without_spaces():
+    line = "".join(chr(0x4E00 + k) for k in range(80))
+    a, b = (set(re.findall(line_dedup._SHINGLES, x)) for x in (line, line[:3] + "新" + line[3:]))
+    assert len(a & b) > 0.9 * len(a | b)
+
+
 def test_similar_lines_of_one_template_equal_brute_force(spark):
     # Made-up lines: a long common beginning, an ending of their own, and for each a copy with one more word.
     template = words(45, 50)
