@@ -31,7 +31,7 @@ PASSAGE_WORDS = 4
 
 
 class ToxicityModel(NamedTuple):
-    """Log-likelihood ratios of the terms that differ between the classes, and the weights that turn them into a probability."""
+    """Log-likelihood ratios of all known terms, and the weights that turn them into a probability."""
 
     terms: np.ndarray
     ratios: np.ndarray
@@ -80,7 +80,7 @@ def _smoothed(own: str, total, kinds, shared):
     return (F.greatest(F.col(own) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * shared) / total
 
 
-def _ratios(docs: DataFrame, contexts: int, terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _ratios(docs: DataFrame, contexts: int) -> tuple[np.ndarray, np.ndarray]:
     sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.bit_or("contexts").alias("contexts")]
     words = cut_lineage(_counted(docs).groupBy("term", "stem").agg(*sums), "term-counts")
     stems = cut_lineage(words.groupBy("stem").agg(*sums), "stem-counts")
@@ -102,11 +102,9 @@ def _ratios(docs: DataFrame, contexts: int, terms: int) -> tuple[np.ndarray, np.
     ratio = F.log(
         _smoothed("toxic", toxic, toxic_words, F.col("stem_toxic") * inner) / _smoothed("ordinary", ordinary, ordinary_words, F.col("stem_ordinary") * inner)
     )
-    known = words.where(F.bit_count("contexts") >= contexts).join(stems, "stem").select("term", ratio.alias("ratio"), "stem_ratio", both.alias("count"))
-    # A word is listed if it says something else than its stem, which stands in for words that aren't listed.
-    listed = known.where(F.abs(F.col("ratio") - F.col("stem_ratio")) > 0.2).select("term", "ratio", "count")
-    listed = listed.union(stems.where("abs(stem_ratio) > 0.2").select("stem", "stem_ratio", "stem_count"))
-    rows = listed.orderBy(F.desc(F.abs("ratio") * F.log1p("count")), "term").limit(terms).select("term", "ratio").toPandas()
+    known = words.where(F.bit_count("contexts") >= contexts).join(stems, "stem").select("term", ratio.alias("ratio"))
+    # A stem stands in for words that aren't listed.
+    rows = known.select("term", "ratio").union(stems.where("stem_known").select("stem", "stem_ratio")).toPandas()
     rows = rows.drop_duplicates("term").sort_values("term")
     return rows["term"].to_numpy(np.int64), rows["ratio"].to_numpy(float)
 
@@ -142,17 +140,17 @@ def _fit(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, contexts: int = 3, terms: int = 200_000, calibration_rows: int = 20_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, contexts: int = 3, calibration_rows: int = 20_000) -> ToxicityModel:
     """Fit the two models on all labelled texts.
 
     ``labels`` has (doc_id, toxic); rows with a null in either are ignored, and a document labelled both ways counts as toxic. Words
-    and stems seen after fewer than ``contexts`` kinds of words are left to the shared counts. The model lists at most ``terms``
-    terms, those with the strongest evidence, and its last step, the probability, is fitted on at most ``calibration_rows`` labelled texts. Without labels of
+    and stems seen after fewer than ``contexts`` kinds of words are left to the shared counts. The model lists all
+    others, however many there are, and its last step, the probability, is fitted on at most ``calibration_rows`` labelled texts. Without labels of
     both classes every text gets the same score.
     """
     labels = cut_lineage(labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
     labelled = docs.select("doc_id", "text").join(small_side(labels), "doc_id")
-    known, ratios = _ratios(labelled, contexts, terms)
+    known, ratios = _ratios(labelled, contexts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -265,3 +265,18 @@ def test_toxicity_finds_held_out_texts(spark):
     assert sum(said for said, toxic in held_out if not toxic) <= 3
     assert 0 <= score[900] == score[901] < 0.3
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, known.limit(0))).count() == len(rows) + 2
+
+
+def test_toxicity_model_keeps_every_known_term(spark):
+    # Made-up words, each seen after many others.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    vocabulary = ["".join(letters[k // 26**p % 26] for p in range(4)) for k in range(210_000)]
+    rng, rows = random.Random(8), []
+    for _ in range(8):
+        rng.shuffle(vocabulary)
+        rows += [" ".join(vocabulary[k : k + 5000]) for k in range(0, len(vocabulary), 5000)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic"))
+    known = set(model.terms.tolist())
+    assert sum(toxicity._hashes([w])[0] in known for w in vocabulary[:500]) >= 499
+    assert len(known) > 400_000
