@@ -9,12 +9,12 @@ toxic passage: the difference of the two log-likelihoods, divided by the passage
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,6 @@ from plantwatch.llm.word_table import distinct_words
 from plantwatch.sources.tables import read_table
 from plantwatch.storage import cut_lineage
 
-_LETTERS = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
 STEM_LETTERS = 4
 PASSAGE_WORDS = 4
@@ -43,10 +42,16 @@ def _hashes(terms: list[str]) -> np.ndarray:
     return words_of(data, np.array([0, len(data)])).hashes.view(np.int64)
 
 
+def _letters_only(column: pa.Array) -> pa.Array:
+    """Texts with a space for everything between runs of letters and their accents, so that each run is a word."""
+    return pc.replace_substring_regex(column, r"[^\pL\pM]+", " ")
+
+
 def _terms(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word's first run of letters in lower case, and of its stem: the first few letters."""
-    texts = b"\n".join(words).decode("utf-8", "replace").lower().split("\n")
-    found = [m.group() if (m := _LETTERS.search(t)) else "0" for t in texts]
+    """Hashes of each word in lower case, and of its stem: the first few letters."""
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    found = b"\n".join(words).decode("utf-8", "replace").lower().split("\n")
     return _hashes(found), _hashes([t[:STEM_LETTERS] + "-" for t in found])
 
 
@@ -59,7 +64,7 @@ def _counted(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for words, runs in distinct_words(batch.column(0)):
+            for words, runs in distinct_words(_letters_only(batch.column(0))):
                 term, stem = _terms(words)
                 group = np.uint64(1) << (term.view(np.uint64) >> np.uint64(58))
                 counts = np.zeros((2, len(words)), dtype=np.int64)
@@ -113,7 +118,7 @@ def _features(column: pa.Array, terms: np.ndarray, ratios: np.ndarray) -> np.nda
     """For each text: the mean log-likelihood ratio of its most toxic passage, and of the whole text."""
     out = np.zeros((len(column), 2))
     keys, values = np.append(terms, np.iinfo(np.int64).max), np.append(ratios, 0.0)
-    for words, runs in distinct_words(column):
+    for words, runs in distinct_words(_letters_only(column)):
         term, stem = _terms(words)
         at, at_stem = np.searchsorted(keys, term), np.searchsorted(keys, stem)
         ratio = np.where(keys[at] == term, values[at], np.where(keys[at_stem] == stem, values[at_stem], 0.0))

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plantwatch.llm import (
@@ -280,3 +281,10 @@ def test_toxicity_model_keeps_every_known_term(spark):
     known = set(model.terms.tolist())
     assert sum(toxicity._hashes([w])[0] in known for w in vocabulary[:500]) >= 499
     assert len(known) > 400_000
+
+
+def test_toxicity_reads_every_run_of_letters():
+    texts = pa.array(["l'idiot", "wort-idiot", "l’Idiot !", "1_idiot", "idiom", "12 34", None])
+    _, whole = toxicity._features(texts, toxicity._hashes(["idiot"]), np.array([6.0])).T
+    assert whole.tolist() == [3, 3, 3, 6, 0, 0, 0]
+    assert [len(x) for x in toxicity._terms([])] == [0, 0]
