@@ -40,3 +40,44 @@ def cut_lineage(df: DataFrame, job: str = "stage") -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run, each of which can be dropped once nothing reads it any more.
+
+    They lie in a new folder under the shared checkpoint folder. Only tables that this object wrote are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = new_run_dir(spark, job)
+        self._made: dict[str, int] = {}
+        self._count = 0
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and read it back; an earlier table of that name stays until it is dropped."""
+        self._count += 1
+        self._made[name] = self._count
+        path = f"{self._folder}/{name}-{self._count}"
+        df.write.parquet(path)
+        return self._spark.read.parquet(path)
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :meth:`store`, then drop the earlier table of that name, which ``df`` may have been made from."""
+        earlier = self._made.get(name)
+        stored = self.store(df, name)
+        if earlier is not None:
+            self._delete(f"{name}-{earlier}")
+        return stored
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self._delete(f"{name}-{self._made.pop(name)}")
+
+    def clear(self) -> None:
+        """Drop every table that is left."""
+        self.drop(*self._made)
+
+    def _delete(self, table: str) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{table}")
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
