@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.storage import cut_lineage
+from plantwatch.storage import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     than its links. Links with a null end and from a node to itself are ignored; no links, no rows.
     """
     a, b = links.columns
-    now = cut_lineage(
+    scratch = Scratch(links.sparkSession, "components")
+    now = scratch.store(
         links.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
         .distinct(),
@@ -28,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (state := _state(now)) != before:
         before = state
-        now = cut_lineage(_to_smaller(_to_larger(now)), "links")
+        now = scratch.replace(_to_smaller(_to_larger(now)), "links")
     nodes = now.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
     return nodes.union(now.select("low", "low").distinct())
 

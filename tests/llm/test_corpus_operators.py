@@ -226,10 +226,27 @@ def test_short_lines_repeat_if_they_hold_a_few_words(spark):
     assert sorted((r.doc_id, r.repeats) for r in got) == [(2, [1]), (4, [0])]
 
 
-def test_one_more_character_leaves_most_shingles_of_text_without_spaces():
+def line_shingles(line: str) -> set[tuple[str, str]]:
+    """Each word with the first four characters of the next one."""
+    found = line.split(" ")
+    return set(zip(found, [w[:4] for w in found[1:]] + [None], strict=True))
+
+
+def test_text_without_spaces_is_compared_by_its_characters(spark):
     line = "".join(chr(0x4E00 + k) for k in range(80))
-    a, b = (set(re.findall(line_dedup._SHINGLES, x)) for x in (line, line[:3] + "新" + line[3:]))
-    assert len(a & b) > 0.9 * len(a | b)
+    rows = [(1, line), (2, line[:3] + "新" + line[3:]), (3, line[::-1])]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.repeats) for r in got] == [(2, [0])]
+
+
+def test_line_dedup_of_empty_tables_and_clashing_names(spark):
+    schema = "doc_id long, text string, repeats int, removed_lines string, line int, group int, row int"
+    assert line_dedup.without_repeated_lines(spark.createDataFrame([], schema)).count() == 0
+    line = words(30, 5)
+    rows = [(1, line, 7, "x", 1, 2, 3), (2, line, 8, None, 4, 5, 6), (2, line, 9, None, 4, 5, 6)]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, schema))
+    assert got.columns == ["doc_id", "text", "repeats", "line", "group", "row", "removed_lines"]
+    assert sorted(map(tuple, got.collect()))[:2] == [(1, line, 7, 1, 2, 3, 0), (2, "", 8, 4, 5, 6, 1)]
 
 
 def test_similar_lines_of_one_template_equal_brute_force(spark):
@@ -238,7 +255,7 @@ def test_similar_lines_of_one_template_equal_brute_force(spark):
     lines = [f"{template} {words(12, 2000 + k)}" for k in range(150)]
     lines += [f"{x} {words(1, 3000 + k)}" for k, x in enumerate(lines)]
     lines += [words(n, 4000 + n) for n in range(8, 40)] + [words(n, 4000 + n) + " more" for n in range(8, 40)]
-    sets = [set(re.findall(line_dedup._SHINGLES, x)) for x in lines]
+    sets = [line_shingles(x) for x in lines]
     for percent in (80, 90):
         links = [(a, b) for a, b in combinations(range(len(lines)), 2) if len(sets[a] & sets[b]) * 100 >= len(sets[a] | sets[b]) * percent]
         expected = {i for i, first in groups(links, range(len(lines))).items() if i != first}
