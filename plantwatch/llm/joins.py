@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Narrow rows (an id and a few numbers) up to this many are broadcast, about 15 MB at most.
-BROADCAST_ROWS = 500_000
+#: Narrow rows (an id and a few numbers) up to this many are broadcast, about 30 MB at most.
+BROADCAST_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
