@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +23,10 @@ from plantwatch.storage import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 _PLAN = (
     "source string, block int, source_size long, target double, shards array<int>, "
-    "partial_shard int, last_place long, extra_place long, extra_shard int"
+    "partial_shard int, last_place long, extra_places array<long>, all_shards int"
 )
+SHARD_WORDS = 50_000_000  # in a shard of a large mix, about 300 MB of text
+POOL = 256  # documents of a source from which its last words are picked
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (5, 2, 1), most: float = 3.0) -> dict[str | None, float]:
@@ -71,15 +74,18 @@ def _sized(docs: DataFrame, blocks: int, seed: int) -> DataFrame:
     return docs.select("doc_id", "source", size.alias("size"), _block(blocks, seed).alias("block"), _place(seed).alias("place"))
 
 
-def _deal(spark: SparkSession, sized: DataFrame, weights, most: float, shards: int, seed: int) -> DataFrame:
-    """Which shards each block goes to, and where in its order a source's last, partly taken block ends.
+def _deal(spark: SparkSession, sized: DataFrame, weights, most: float, shards: int | None, seed: int) -> tuple[DataFrame, int]:
+    """Which shards each block goes to, and where in its order a source's last, partly taken block ends; and the number of shards.
 
     Only sums for each source and block reach the driver: the number of sources times ``blocks`` at most.
     """
     blocks: dict[str | None, list[tuple[int, int]]] = {}
-    for r in sized.groupBy("source", "block").agg(F.sum("size").alias("size")).collect():
+    documents: dict[str | None, int] = {}
+    for r in sized.groupBy("source", "block").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect():
         blocks.setdefault(r.source, []).append((r.block, r.size))
+        documents[r.source] = documents.get(r.source, 0) + r.documents
     sizes = {s: sum(n for _, n in b) for s, b in blocks.items()}
+    shards = shards or max(64, sum(sizes.values()) // SHARD_WORDS)
     targets = source_targets(sizes, weights, most)
     order = sorted(blocks, key=lambda s: (s is None, s or ""))
     rng = np.random.default_rng(seed)
@@ -90,6 +96,9 @@ def _deal(spark: SparkSession, sized: DataFrame, weights, most: float, shards: i
         permuted = [own[i] for i in rng.permutation(len(own))]
         rounds, left = divmod(targets[source], sizes[source]) if sizes[source] else (0, 0.0)
         taken = [b for _ in range(int(rounds)) for b, _ in permuted]
+        if documents[source] <= POOL and left > 0:
+            partial.append((source, None, float(left)))  # so few documents are picked one by one
+            permuted = []
         for b, n in permuted:
             if left <= 0:
                 break
@@ -110,16 +119,16 @@ def _deal(spark: SparkSession, sized: DataFrame, weights, most: float, shards: i
         for b, to in goes.items():
             # The last draw of a partly taken block is the partial one.
             last = to.pop() if (source, b) in cut_at else None
-            rows.append([source, b, sizes[source], targets[source], to, last, None, None, int(rng.integers(shards))])
+            rows.append([source, b, sizes[source], targets[source], to, last, None, None, shards])
     ends = _last_places(spark, sized, partial)
     for row in rows:
         if (row[0], row[1]) in cut_at:
             row[6] = ends.get(row[0], (None, 0))[0]
     missing = [(s, left - ends.get(s, (None, 0))[1], int(targets[s] // sizes[s])) for s, _, left in partial]
-    extra = _closest(spark, _with_shards(sized, spark.createDataFrame(rows, _PLAN), F.col("block"), F.col("place")), missing)
+    extra = _fillers(spark, _with_shards(sized, spark.createDataFrame(rows, _PLAN), F.col("block"), F.col("place")), missing)
     for row in rows:
         row[7] = extra.get(row[0])
-    return spark.createDataFrame(rows, _PLAN)
+    return spark.createDataFrame(rows, _PLAN), shards
 
 
 def _last_places(spark: SparkSession, sized: DataFrame, partial: list[tuple]) -> dict:
@@ -134,13 +143,38 @@ def _last_places(spark: SparkSession, sized: DataFrame, partial: list[tuple]) ->
     return {r.source: (r.place, r.upto) for r in fits.groupBy("source").agg(F.max("place").alias("place"), F.max("upto").alias("upto")).collect()}
 
 
-def _closest(spark: SparkSession, dealt: DataFrame, missing: list[tuple]) -> dict:
-    """For each source, the place of one more document, not taken in the last round, that best fills what is missing."""
-    gaps = spark.createDataFrame(missing, "gap_source string, gap double, rounds int")
-    gap = F.abs(F.col("size") - F.col("gap"))
-    free = dealt.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("gap_source"))).where((F.size("_to") == F.col("rounds")) & (gap < F.col("gap")))
-    best = free.groupBy("source").agg(F.min_by("place", F.struct(gap, "place")).alias("place"))
-    return {r.source: r.place for r in best.collect()}
+def closest_sum(sizes: Sequence[int], wanted: float) -> list[int]:
+    """Which of the ``sizes`` add up most nearly to ``wanted``: their numbers. Each bit of a whole number stands for a sum that can be reached."""
+    limit = (1 << int(2 * wanted) + 1) - 1
+    reached = [1]
+    for size in sizes:
+        reached.append((reached[-1] | reached[-1] << size) & limit)
+    middle = round(wanted)
+    total = next(t for gap in range(middle + 1) for t in (middle - gap, middle + gap) if reached[-1] >> t & 1)
+    picked = []
+    for k in range(len(sizes), 0, -1):
+        if not reached[k - 1] >> total & 1:
+            picked.append(k - 1)
+            total -= sizes[k - 1]
+    return picked
+
+
+def _fillers(spark: SparkSession, dealt: DataFrame, missing: list[tuple]) -> dict:
+    """For each source, the places of more documents, not taken in the last round, that together best fill what is missing.
+
+    They are picked from ``POOL`` documents that aren't too long, in one task for each source.
+    """
+    gaps = spark.createDataFrame([m for m in missing if m[1] >= 1], "gap_source string, gap double, rounds int")
+    free = dealt.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("gap_source"))).where((F.size("_to") == F.col("rounds")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
+    pool = free.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("place"))).where(F.col("rank") <= POOL)
+
+    def pick(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("rank")
+        picked = closest_sum(rows["size"].tolist(), rows["gap"].iloc[0])
+        return pd.DataFrame({"source": [rows["source"].iloc[0]], "places": [rows["place"].iloc[picked].tolist()]})
+
+    found = pool.select("source", "place", "size", "gap", "rank").groupBy("source").applyInPandas(pick, "source string, places array<long>")
+    return {r.source: r.places for r in found.collect()}
 
 
 def _with_shards(rows: DataFrame, plan: DataFrame, block, place) -> DataFrame:
@@ -151,11 +185,11 @@ def _with_shards(rows: DataFrame, plan: DataFrame, block, place) -> DataFrame:
     )
     none = F.array().cast("array<int>")
     last = F.when(F.col("_p") <= F.col("_last_place"), F.array("_partial_shard")).otherwise(none)
-    extra = F.when(F.col("_p") == F.col("_extra_place"), F.array("_extra_shard")).otherwise(none)
+    extra = F.when(F.array_contains("_extra_places", F.col("_p")), F.array(F.pmod("_p", "_all_shards").cast("int"))).otherwise(none)
     return joined.withColumn("_to", F.concat("_shards", last, extra))
 
 
-def mix_quotas(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, shards: int = 64, blocks: int = 256, seed: int = 7) -> DataFrame:
+def mix_quotas(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, shards: int | None = None, blocks: int = 256, seed: int = 7) -> DataFrame:
     """How often the mix takes each document, and into which shards.
 
     Returns one row per input row: doc_id, size (words), source_size, target (words wanted of its source), taken (words taken,
@@ -164,7 +198,7 @@ def mix_quotas(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: floa
     """
     spark = docs.sparkSession
     sized = cut_lineage(_sized(docs, blocks, seed), "sizes")
-    plan = _deal(spark, sized, weights, most, shards, seed)
+    plan, _ = _deal(spark, sized, weights, most, shards, seed)
     mixed = _with_shards(sized, plan, F.col("block"), F.col("place"))
     return mixed.select(
         "doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
@@ -172,16 +206,18 @@ def mix_quotas(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: floa
     )
 
 
-def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, shards: int = 64, blocks: int = 256, seed: int = 7) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, shards: int | None = None, blocks: int = 256, seed: int = 7) -> DataFrame:
     """The mixed corpus itself: ``docs`` with each document as often as :func:`mix_quotas` says, in shuffled shards.
 
-    The columns of ``docs`` are kept. Each output partition holds whole shards, and every shard is shuffled within.
+    The columns of ``docs`` are kept, whatever their names. ``shards`` follows from the size of the mix if it isn't given. Each output partition holds whole shards, and every shard is shuffled within.
     """
     sized = cut_lineage(_sized(docs, blocks, seed), "sizes")
-    plan = _deal(docs.sparkSession, sized, weights, most, shards, seed)
-    copies = _with_shards(docs, plan, _block(blocks, seed), _place(seed)).select(*docs.columns, F.posexplode("_to").alias("_copy", "_shard"))
+    plan, shards = _deal(docs.sparkSession, sized, weights, most, shards, seed)
+    # The rows travel as one column, so their names can't clash with those of the plan.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source")
+    copies = _with_shards(rows, plan, _block(blocks, seed), _place(seed)).select("row", "doc_id", F.posexplode("_to").alias("_copy", "_shard"))
     order = F.xxhash64(F.lit(seed + 2), "doc_id", "_copy")
-    return copies.repartition(shards, "_shard").sortWithinPartitions("_shard", order).select(docs.columns)
+    return copies.repartition(shards, "_shard").sortWithinPartitions("_shard", order).select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

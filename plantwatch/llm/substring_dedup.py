@@ -19,7 +19,7 @@ from plantwatch.sources.tables import read_table
 from plantwatch.storage import cut_lineage
 
 CHUNK_BYTES = 32  # on average
-SHORTEST_CHUNK = 12  # shorter ones are left out of the search; passages reach over them
+SHORTEST_CHUNK = 12
 SHORTEST_PASSAGE = 100
 _WINDOW = 16
 _GEAR = np.random.default_rng(16).integers(0, 2**32, 256, dtype=np.uint32)
@@ -35,13 +35,15 @@ def chunk_starts(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int = CHUNK_
         width *= 2
     cuts = np.flatnonzero(rolled < np.uint32(2**32 // chunk_bytes)) + 1
     cuts = cuts[cuts < len(data)]
+    # A cut right after another one is dropped. That depends on nearby bytes only, so the same passage is still cut at the same places.
+    cuts = cuts[np.diff(cuts, prepend=-SHORTEST_CHUNK) >= SHORTEST_CHUNK]
     text = np.searchsorted(bounds, cuts, side="right") - 1
     cuts = cuts[((data[cuts] & 0xC0) != 0x80) & (cuts - bounds[text] >= _WINDOW)]
     return np.union1d(cuts, bounds[:-1][np.diff(bounds) > 0])
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, begin, size, digest) of every chunk that is long enough, counted by ``place``; positions are in bytes."""
+    """(doc_id, place, begin, size, digest) of every chunk, counted by ``place``; positions are in bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,15 +53,14 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 starts = chunk_starts(data, bounds)
                 sizes = np.diff(starts, append=len(data))
                 text = np.searchsorted(bounds, starts, side="right") - 1
-                long = sizes >= SHORTEST_CHUNK
-                place = np.arange(long.sum()) - np.searchsorted(text[long], text[long])
+                place = np.arange(len(text)) - np.searchsorted(text, text)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(row, end - row).take(pa.array(text[long])),
+                        batch.column(0).slice(row, end - row).take(pa.array(text)),
                         pa.array(place, pa.int32()),
-                        pa.array((starts - bounds[text])[long], pa.int32()),
-                        pa.array(sizes[long], pa.int32()),
-                        pa.array(span_hashes(data, starts)[long].view(np.int64)),
+                        pa.array(starts - bounds[text], pa.int32()),
+                        pa.array(sizes, pa.int32()),
+                        pa.array(span_hashes(data, starts).view(np.int64)),
                     ],
                     ["doc_id", "place", "begin", "size", "digest"],
                 )
@@ -92,7 +93,7 @@ _PASSAGES = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("fi
 
 
 def _joined(chunks: list[dict]) -> list[dict]:
-    """Join chunks that follow each other, with only short ones between them, and keep what is long enough."""
+    """Join chunks that follow each other, and keep what is long enough."""
     passages: list[dict] = []
     last = -2
     for c in chunks:

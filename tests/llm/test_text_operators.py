@@ -1,4 +1,4 @@
-"""Periodic runs, quality scores and spelling variants against brute force and held-out texts; all texts are made up."""
+"""Periodic runs, quality scores, spelling variants, mixes and passages against brute force and held-out texts; all texts are made up."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from plantwatch.llm import periodic_runs, quality, spelling
+from plantwatch.llm import mixing, periodic_runs, quality, spelling, substring_dedup
+from plantwatch.sources.tables import read_table
+from tests.conftest import data_dir
 
 
 def runs_by_comparing(words: list[str], shortest: int) -> list[tuple[int, int, int]]:
@@ -129,3 +132,42 @@ def test_words_keep_accents_and_lose_capitals(spark):
     rows = [(1, "Élan ÉTÉ Straße-BAHN x2y"), (2, None), (3, "")]
     got = spelling.words_of_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [r.word for r in got] == ["Élan", "ÉtÉ", "straße", "bahn", "x", "y"]
+
+
+def test_sum_closest_to_what_is_wanted():
+    rng = random.Random(17)
+    for _ in range(60):
+        sizes = [rng.randint(1, 40) for _ in range(rng.randint(0, 8))]
+        wanted = rng.uniform(0.5, 150)
+        sums = [sum(c) for n in range(len(sizes) + 1) for c in combinations(sizes, n)]
+        picked = mixing.closest_sum(sizes, wanted)
+        assert len(set(picked)) == len(picked)
+        assert abs(sum(sizes[k] for k in picked) - wanted) <= min(abs(s - wanted) for s in sums) + 1
+
+
+def test_small_sources_come_near_their_targets(spark):
+    mix = mixing.mixed_documents(spark, data_dir("sf0.001")).join(read_table(spark, data_dir("sf0.001"), "documents").select("doc_id", "source"), "doc_id")
+    for r in mix.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 0.02 * r.target
+
+
+def test_mixed_documents_keep_columns_with_clashing_names(spark):
+    rows = [(k, "some words here", "ab"[k % 2], k, k, k, k) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _source int, _to int, _shard int, row int")
+    got = mixing.mix_documents(docs)
+    assert got.columns == docs.columns and set(map(tuple, got.collect())) <= set(rows)
+    assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_only_text_that_an_earlier_document_has_is_cut(spark):
+    rng = random.Random(18)
+    base = "".join(rng.choices("abcdefg hij", k=3000))
+    changed = []
+    for k in range(0, 3000, 150):  # one letter in 150 is one that the original doesn't have
+        changed.append(base[k : k + 70] + "Z" + base[k + 71 : k + 150])
+    rows = [(1, base), (2, "".join(changed)), (3, base[700:1900])]
+    got = {r.doc_id: r for r in substring_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == base and got[2].text.count("Z") == 20 and len(got[3].text) < 200
+    for r in (got[2], got[3]):
+        raw = rows[r.doc_id - 1][1]
+        assert all(raw[p.begin : p.end] in base for p in r.passages)
