@@ -63,7 +63,10 @@ def with_previous(df: DataFrame, keys: list[str], order: str, value: str, alias:
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Column]) -> DataFrame:
-    """Add running totals per key in ``order`` (rows up to and including the current one)."""
+    """Add running totals per key in ``order`` (rows up to and including the current one).
+
+    A table that :func:`ranged` made keeps its partition numbers.
+    """
     t = _tagged(df, keys, order)
     for name, expr in sums.items():
         t = t.withColumn(f"_v_{name}", expr)
@@ -83,7 +86,7 @@ def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Col
     joined = t.join(offsets, cond, "inner")
     for name in sums:
         joined = joined.withColumn(name, F.col(f"_l_{name}") + F.col(f"_o_{name}"))
-    drop = [_PART, "_o_part", *[f"_o_{k}" for k in keys]]
+    drop = [*([] if _PART in df.columns else [_PART]), "_o_part", *[f"_o_{k}" for k in keys]]
     for name in sums:
         drop += [f"_v_{name}", f"_l_{name}", f"_o_{name}"]
     return joined.drop(*drop)

@@ -25,22 +25,26 @@ def _utf8_ok():
     return F.coalesce(F.expr("is_valid_utf8(cast(content as string))"), F.lit(False))
 
 
-def payload_lines(packets: DataFrame) -> DataFrame:
-    """(packet_id, line_no, line): valid UTF-8 packets split at '\\n', a final '\\r' removed, blanks skipped."""
-    text = packets.filter(_utf8_ok()).select("packet_id", F.col("content").cast("string").alias("_text"))
-    pieces = text.select("packet_id", F.posexplode(F.split("_text", "\n", -1)).alias("_pos", "_piece"))
+def payload_lines(packets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(packet_id, line_no, line): valid UTF-8 packets split at '\\n', a final '\\r' removed, blanks skipped.
+
+    ``keep`` names packet columns to carry along.
+    """
+    text = packets.filter(_utf8_ok()).select("packet_id", *keep, F.col("content").cast("string").alias("_text"))
+    pieces = text.select("packet_id", *keep, F.posexplode(F.split("_text", "\n", -1)).alias("_pos", "_piece"))
     return pieces.select(
         "packet_id",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace("_piece", "\r$", "").alias("line"),
+        *keep,
     ).filter(~is_blank("line"))
 
 
-def payload_readings(packets: DataFrame) -> DataFrame:
-    """Valid records of every packet: (packet_id, line_no, reading columns except seq)."""
-    lines = payload_lines(packets).withColumn("_f", wire_fields("line"))
+def payload_readings(packets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records of every packet: (packet_id, line_no, reading columns except seq), and the packet columns in ``keep``."""
+    lines = payload_lines(packets, keep).withColumn("_f", wire_fields("line"))
     valid, _ = record_check(F.col("_f"))
-    return lines.filter(valid).select("packet_id", "line_no", *reading_values(F.col("_f")))
+    return lines.filter(valid).select("packet_id", "line_no", *reading_values(F.col("_f")), *keep)
 
 
 def payload_rejects(packets: DataFrame) -> DataFrame:
