@@ -35,32 +35,36 @@ def wire_field(fields: Column | str, index: int) -> Column:
     return F.get(_col(fields), F.lit(index))
 
 
+def _trimmed(text: Column | str) -> Column:
+    return F.btrim(_col(text), F.lit(" \t\n\r\f\v"))
+
+
 def is_decimal_text(text: Column | str) -> Column:
     """True when the trimmed text reads as a decimal number (NaN allowed, empty not)."""
-    return F.coalesce(F.trim(_col(text)).rlike(DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(_trimmed(text).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
 def decimal_text_as_float(text: Column | str) -> Column:
     """The trimmed text as a 32-bit float, NULL when it is not a decimal number."""
-    t = F.trim(_col(text))
+    t = _trimmed(text)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("float"))
 
 
 def is_whole_number_text(text: Column | str) -> Column:
     """True when the trimmed text is a whole number that fits a 32-bit int."""
-    t = F.trim(_col(text))
+    t = _trimmed(text)
     return F.coalesce(t.rlike(WHOLE_NUMBER_PATTERN) & t.try_cast("int").isNotNull(), F.lit(False))
 
 
 def whole_number_text_as_int(text: Column | str) -> Column:
     """The trimmed text as an int, NULL unless it is a whole number."""
-    t = F.trim(_col(text))
+    t = _trimmed(text)
     return F.when(t.rlike(WHOLE_NUMBER_PATTERN), t.try_cast("int"))
 
 
 def event_time(text: Column | str) -> Column:
     """Parse ``dd-MMM-yy HH:mm:ss`` (any month case, years 20yy); NULL if unreadable."""
-    return F.try_to_timestamp(F.trim(_col(text)), F.lit(WIRE_TIME_PATTERN))
+    return F.try_to_timestamp(_trimmed(text), F.lit(WIRE_TIME_PATTERN))
 
 
 def format_event_time(ts: Column | str) -> Column:

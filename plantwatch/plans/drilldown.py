@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.operators import drilldown as D
-from plantwatch.operators import topology as TP
 from plantwatch.plans import inputs as I
 from plantwatch.schemas import LOOKUP_COLUMNS
 
@@ -93,8 +92,3 @@ def lookup_as_strings(spark: SparkSession, folder: str) -> DataFrame:
 def red_devices_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Devices, reporting and red devices per type."""
     return D.red_devices_by_type(lookup(spark, folder))
-
-
-def household_topology(spark: SparkSession, folder: str) -> DataFrame:
-    """Household devices with their paths (used by the streaming job)."""
-    return TP.household_devices(I.topology(spark, folder))

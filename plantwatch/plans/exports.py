@@ -157,13 +157,13 @@ def telemetry_republish(spark: SparkSession, folder: str) -> DataFrame:
 SERVING_STORE_SQL = """
 SELECT l.id, l.device_type, l.latitude, l.longitude, l.house_id, l.mer_flag, l.topology_level,
        size(l.node_path) AS depth
-FROM cx_lookup l
+FROM device_lookup l
 WHERE l.mer_flag = 1
 """
 
 
 def serving_store_query(spark: SparkSession, folder: str, sql: str = SERVING_STORE_SQL) -> DataFrame:
-    """Run SQL against the keyed serving store (the stored lookup table as view ``cx_lookup``)."""
+    """Run SQL against the keyed serving store (the stored lookup table as view ``device_lookup``)."""
     stored = device_lookup(spark, folder)
-    stored.createOrReplaceTempView("cx_lookup")
+    stored.createOrReplaceTempView("device_lookup")
     return spark.sql(sql)

@@ -122,8 +122,7 @@ def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def wiring_flag_households(spark: SparkSession, folder: str) -> DataFrame:
     """Households with in-home wiring faults in their modems' latest readings."""
-    from plantwatch.operators.telemetry import latest_readings
-
     topo = I.topology(spark, folder)
-    latest = latest_readings(I.readings(spark, folder, distinct=False))
+    flag = F.max_by("inhome_wiring_flag", "seq").alias("inhome_wiring_flag")
+    latest = I.readings(spark, folder, distinct=False).groupBy("hse_id", "equip_addr").agg(flag)
     return H.wiring_flag_households(latest, I.households(topo))

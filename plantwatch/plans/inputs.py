@@ -83,11 +83,6 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
     return req.select("request_id", strip_space("device_id").alias("device_id"), "asked_ts")
 
 
-def only(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Project ``columns`` in order."""
-    return df.select(*[F.col(c) for c in columns])
-
-
 _STORED_LOOKUP: dict[tuple, DataFrame] = {}
 
 

@@ -23,7 +23,7 @@ WIRE_FREE_TEXT = 24
 WIRE_MIN_FIELDS = 24
 WIRE_FIELDS = 25
 
-# Text layout of the event time in field 12, e.g. 26-OCT-16 13:02:27.
+# Text layout of the event time in field 12, e.g. 07-FEB-26 18:45:09.
 WIRE_TIME_PATTERN = "dd-MMM-yy HH:mm:ss"
 
 READING_COLUMNS = [

@@ -20,7 +20,7 @@ def record(equip="M1", house="H1", snr="34.2", icfr="2.5", ripples="0", tap9="-1
     """A 25-field wire record with the given measurements (all ids made up for the test)."""
     f = [""] * 25
     f[0], f[2], f[6], f[8], f[9] = equip, "A1", house, node, snr
-    f[12], f[13] = "26-OCT-16 13:02:27", "S1"
+    f[12], f[13] = "07-FEB-26 18:45:09", "S1"
     f[19], f[20], f[21], f[22], f[23] = icfr, ripples, "6.4", tap9, tap10
     return "|".join(f)
 

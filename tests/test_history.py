@@ -145,3 +145,13 @@ def test_health_updates_still_equal_sql(spark):
 
     folder = data_dir("sf0.001")
     assert spark_rows(telemetry.health_updates(spark, folder)) == duck_rows(duck(folder), HEALTH_UPDATES_SQL)
+
+
+def test_lookup_as_text_keeps_every_value(spark):
+    from plantwatch.operators.drilldown import as_strings
+
+    row = (0.0001, 12345678.5, None, ["a", "b"], [], 7)
+    df = spark.createDataFrame([row], "small double, large double, none double, path array<string>, empty array<string>, n int")
+    got = as_strings(df).first()
+    assert all(v is None or isinstance(v, str) for v in got)
+    assert float(got.small) == row[0] and float(got.large) == row[1] and got.n == "7"
