@@ -171,3 +171,57 @@ def test_only_text_that_an_earlier_document_has_is_cut(spark):
     for r in (got[2], got[3]):
         raw = rows[r.doc_id - 1][1]
         assert all(raw[p.begin : p.end] in base for p in r.passages)
+
+
+def _stands_earlier(rows: dict[int, bytes], doc: int, begin: int, end: int) -> bool:
+    raw = rows[doc]
+    return any(raw[begin:end] in text for other, text in rows.items() if other < doc) or raw.find(raw[begin:end]) < begin
+
+
+def test_passages_equal_brute_force(spark):
+    """Every shared stretch is cut to its true ends, and nothing that stands nowhere else."""
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choice("abcdefghijklmnoprstuvé") for _ in range(rng.randint(2, 9))) for _ in range(4000)]
+
+    def words(n: int) -> str:
+        return " ".join(rng.choice(vocabulary) for _ in range(n))
+
+    shared = [words(n) for n in (51, 60, 80, 120, 300)]
+    texts, planted = {}, {}
+    for doc in range(1, 121):
+        planted[doc] = rng.choice(shared) if doc % 3 else words(5)
+        changed = planted[doc]
+        if doc % 7 == 0:  # a letter of its own in the middle
+            middle = len(changed) // 2
+            changed = changed[:middle] + chr(ord("A") + doc // 7) + changed[middle + 1 :]
+        texts[doc] = f"{words(40)} {changed} {words(40)}"
+    inside = words(70)
+    texts[500] = f"{words(30)} {inside} {words(30)} {inside} {words(9)}"
+    got = {r.doc_id: r for r in substring_dedup.without_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    raw = {doc: text.encode() for doc, text in texts.items()}
+    seen, missed, left = set(), 0, 0
+    for doc, text in texts.items():
+        for p in got[doc].passages or ():
+            assert _stands_earlier(raw, doc, p.begin, p.end)
+        assert [c for c in got[doc].text if c.isupper()] == [c for c in text if c.isupper()]
+        if doc < 500 and doc % 3 and doc % 7:
+            if planted[doc] in seen:
+                missed += not got[doc].passages
+                left += abs(len(planted[doc].encode()) - got[doc].removed_bytes) > 8
+            seen.add(planted[doc])
+        elif doc < 500 and doc % 3 == 0:
+            assert got[doc].removed_bytes == 0 and got[doc].text == text
+    assert missed == 0 and left == 0
+    assert got[500].text.count(inside) == 1 and abs(got[500].removed_bytes - len(inside.encode())) <= 8
+
+
+def test_passages_of_odd_rows(spark):
+    """Nulls, empty texts, repeated rows and ids, and columns with the names of the results."""
+    text = " ".join(f"word{k * k}" for k in range(90))
+    rows = [(1, text, 5, "a"), (1, text, 5, "a"), (2, text, 5, "b"), (2, "short", 5, "c"), (None, text, 5, "d"), (3, None, 5, "e"), (4, "", 5, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed_bytes int, version string")
+    got = substring_dedup.without_repeated_passages(docs)
+    assert got.columns == ["doc_id", "text", "version", "removed_bytes", "passages"]
+    kept = sorted((r.version, r.text) for r in got.collect())
+    assert kept == [("a", text), ("a", text), ("b", ""), ("c", "short"), ("d", text), ("e", None), ("f", "")]
+    assert substring_dedup.without_repeated_passages(docs.limit(0)).count() == 0
