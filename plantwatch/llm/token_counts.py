@@ -33,6 +33,8 @@ _BREAKS = b" \t\n\x0b\x0c"
 _CONTROL = np.zeros(256, dtype=bool)
 _CONTROL[list(_BREAKS[1:])] = True
 _CACHE_BITS = 20
+# Longer words, such as encoded data or text without spaces, are too few to be counted side by side.
+_LONG_WORD = 200
 
 
 class _Index:
@@ -65,6 +67,21 @@ class _Index:
         return out
 
 
+def _no_crossing_of(merges: dict[int, int], made: list[int], left: list[int], right: list[int], a: int, b: int) -> bool:
+    """Whether no merge crosses the seam of tokens ``a`` and ``b``; ``merges`` has the rank of each pair, ``made`` that of the merge that made a token."""
+    a_until = b_until = _NEVER
+    while True:
+        rank = merges.get(a << 32 | b, _NEVER)
+        if rank < a_until and rank <= b_until:
+            return False
+        if made[a] < 0 and made[b] < 0:
+            return True
+        if made[a] > made[b]:
+            a, a_until = right[a], made[a]
+        else:
+            b, b_until = left[b], made[b]
+
+
 class PrefixCounter:
     """Counts tokens at every prefix of words, for a SentencePiece BPE model with byte fallback."""
 
@@ -92,6 +109,14 @@ class PrefixCounter:
                     self._left[i], self._right[i] = parts
         texts = [p for p, i in pieces.items() if reached[i]]
         self._longest = max(map(len, texts))
+        self._piece_at = {p: pieces[p] for p in texts}
+        self._reach: dict[str, int] = {}  # the longest piece that ends with two characters
+        for p in texts:
+            self._reach[p[-2:]] = max(len(p), self._reach.get(p[-2:], 1))
+        made = np.where(self._left >= 0, self._rank, -1).tolist()
+        ranks = self._rank.tolist()
+        merges = {a << 32 | b: ranks[i] for (a, b), i in pairs.items()}
+        self._fits_beside = lru_cache(maxsize=1 << 18)(partial(_no_crossing_of, merges, made, self._left.tolist(), self._right.tolist()))
         self._piece_of = np.append(np.array([pieces[p] for p in texts], dtype=np.int64), -1)
         self._pieces = _Index(np.array([self._hashes(np.array(list(map(ord, p))))[0] for p in texts], dtype=np.uint64))
         self._seen_pair = np.full(1 << _CACHE_BITS, -1, dtype=np.int64)
@@ -154,6 +179,19 @@ class PrefixCounter:
             a, b, at = np.where(undo_a, self._right[a], a)[go], np.where(undo_a, b, self._left[b])[go], at[go]
         return fit
 
+    def _counts_of_long(self, word: str) -> list[int]:
+        """The counts of :meth:`prefix_counts` for one word, by plain look-ups."""
+        counts, last = [0] * (len(word) + 1), [-1] * (len(word) + 1)
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - self._reach.get(word[max(0, end - 2) : end], 1)), end):
+                piece = self._piece_at.get(word[start:end])
+                if piece is not None and (last[start] < 0 or self._fits_beside(last[start], piece)):
+                    counts[end], last[end] = counts[start] + 1, piece
+                    break
+            else:
+                counts[end] = counts[end - 1] + len(word[end - 1].encode("utf-8", "surrogatepass"))
+        return counts
+
     def prefix_counts(self, words: list[str]) -> Ragged:
         """For each word, the number of tokens of each of its prefixes, the empty one first."""
         lengths = np.array([len(w) for w in words], dtype=np.int64)
@@ -162,6 +200,9 @@ class PrefixCounter:
         fallback = 1 + (codes > 0x7F) + (codes > 0x7FF).astype(np.int64) + (codes > 0xFFFF)
         count = np.zeros(len(codes) + 1, dtype=np.int32)
         last = np.full(len(codes) + 1, -1, dtype=np.int64)
+        for k in np.flatnonzero(lengths > _LONG_WORD).tolist():
+            count[bounds[k] : bounds[k + 1]] = self._counts_of_long(words[k])
+        lengths[lengths > _LONG_WORD] = 0
         order = np.argsort(-lengths, kind="stable")
         begins, ordered = bounds[:-1][order], lengths[order]
         powers = np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(self._longest, _BASE))))

@@ -183,6 +183,24 @@ def test_token_counts_equal_library_at_every_budget(docs):
             assert (texts()[r.doc_id] or "").startswith(r.text) and len(library.encode(r.text)) <= budget
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_token_counts_of_long_words_equal_library():
+    """Made-up encoded data, text without spaces, and long runs, at many prefixes."""
+    import sentencepiece
+
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    long_words = ["".join(rng.choices(letters, k=100_000)), "".join(rng.choices("日本語中文字的是不了人我在有他这為之大来", k=3000)), "x" * 3000, words(900, 4).replace(" ", "")]
+    counted = token_counts.prefix_counter(path).prefix_counts(["▁" + w for w in long_words] + ["▁short"])
+    for k, word in enumerate([*long_words, "short"]):
+        counts = counted.values[counted.bounds[k] : counted.bounds[k + 1]]
+        assert len(counts) == len(word) + 2
+        for n in [len(word), *(rng.randint(1, min(len(word), 2000)) for _ in range(60))]:
+            assert counts[n + 1] == len(library.encode(word[:n]))
+
+
 @pytest.mark.parametrize("block", [4096, 20])
 def test_embeddings_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
