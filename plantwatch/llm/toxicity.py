@@ -171,8 +171,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, contexts: int = 3, calibr
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score", below: float | None = None) -> DataFrame:
     """``docs`` with a column for the probability that the text is toxic; only rows with a score under ``below``, if given.
 
-    Null, empty and wordless texts get the score of a text that says nothing either way.
+    Null, empty and wordless texts get the score of a text that says nothing either way. A column of ``docs`` with the new column's name is replaced.
     """
+    docs = docs.drop(column)
     names, shared = docs.columns, docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

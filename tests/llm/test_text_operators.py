@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from plantwatch.llm import mixing, periodic_runs, quality, spelling, substring_dedup
+from plantwatch.llm import mixing, periodic_runs, quality, spelling, substring_dedup, toxicity
 from plantwatch.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -225,3 +225,11 @@ def test_passages_of_odd_rows(spark):
     kept = sorted((r.version, r.text) for r in got.collect())
     assert kept == [("a", text), ("a", text), ("b", ""), ("c", "short"), ("d", text), ("e", None), ("f", "")]
     assert substring_dedup.without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_toxicity_replaces_a_column_of_its_name(spark):
+    docs = spark.createDataFrame([(k, "vile words" if k % 2 else "kind words", "old") for k in range(8)] + [(9, None, "old")], "doc_id long, text string, score string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic").where("doc_id < 8")
+    got = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+    assert got.columns == ["doc_id", "text", "score"]
+    assert all(0 <= r.score <= 1 for r in got.collect()) and got.count() == 9
