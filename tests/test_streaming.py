@@ -174,6 +174,15 @@ def test_payload_ingest_matches_brute_force(spark, folder):
     ) == sorted(want_bad, key=repr)
 
 
+def test_tables_that_are_folders_of_files_are_streamed(spark, scratch_dir):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    for name in ("devices", "wire_lines"):
+        read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    want = spark_rows(streams.device_health_stream(spark, data_dir("sf0.001")))
+    assert want and spark_rows(streams.device_health_stream(spark, folder)) == want
+    assert {r.point for r in streams.batch_preview(spark, folder, 3).collect()} >= {"messages", "readings", "status"}
+
+
 def test_landing_keeps_every_message_over_restarts(spark, scratch_dir):
     """Messages spread over batches that each span the whole time range all arrive, once each."""
     from plantwatch.streaming.landing import read_landed, start_landing
