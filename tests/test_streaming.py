@@ -176,10 +176,11 @@ def test_payload_ingest_matches_brute_force(spark, folder):
 
 def test_tables_that_are_folders_of_files_are_streamed(spark, scratch_dir):
     folder = tempfile.mkdtemp(dir=scratch_dir)
-    for name in ("devices", "wire_lines"):
+    for name in ("devices", "wire_lines", "payloads"):
         read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    want = spark_rows(streams.device_health_stream(spark, data_dir("sf0.001")))
-    assert want and spark_rows(streams.device_health_stream(spark, folder)) == want
+    for query in (streams.payload_ingest, streams.device_health_stream):
+        want = spark_rows(query(spark, data_dir("sf0.001")))
+        assert want and spark_rows(query(spark, folder)) == want
     assert {r.point for r in streams.batch_preview(spark, folder, 3).collect()} >= {"messages", "readings", "status"}
 
 
