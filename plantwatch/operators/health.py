@@ -265,9 +265,11 @@ def wiring_flag_households(latest: DataFrame, households: DataFrame) -> DataFram
     )
 
 
-def health_updates(readings: DataFrame, threshold: float = VOTE_THRESHOLD) -> DataFrame:
+def health_updates(readings: DataFrame, threshold: float = VOTE_THRESHOLD, houses: DataFrame | None = None) -> DataFrame:
     """Running (total, red, flag) of each house after every reading, in ``seq`` order.
 
+    ``houses`` (hse_id) limits the result to readings of these houses.
+
     A modem's first reading adds one to ``total``; every reading moves ``red``
     by the change of that modem's flag.  Both are prefix sums computed with
     range partitioning (see :mod:`plantwatch.operators.sequence`), so a
@@ -283,7 +285,7 @@ def health_updates(readings: DataFrame, threshold: float = VOTE_THRESHOLD) -> Da
         "total": F.when(F.col("_prev").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"),
         "red": (F.col("mer_flag") - F.coalesce(F.col("_prev"), F.lit(0))).cast("long"),
     }
-    run = running_sums(prev, ["hse_id"], "seq", deltas)
+    run = running_sums(prev, ["hse_id"], "seq", deltas, houses)
     return _with_flag(run.select("seq", "hse_id", "total", "red"), threshold)
 
 

@@ -62,10 +62,11 @@ def with_previous(df: DataFrame, keys: list[str], order: str, value: str, alias:
     )
 
 
-def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Column]) -> DataFrame:
+def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Column], only: DataFrame | None = None) -> DataFrame:
     """Add running totals per key in ``order`` (rows up to and including the current one).
 
-    A table that :func:`ranged` made keeps its partition numbers.
+    A table that :func:`ranged` made keeps its partition numbers. With ``only``, a table of ``keys``, rows of other keys are dropped. Just the
+    table of totals is joined with it, so no task gets all rows of a hot key.
     """
     t = _tagged(df, keys, order)
     for name, expr in sums.items():
@@ -74,6 +75,9 @@ def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, Col
     for name in sums:
         t = t.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(local))
     totals = t.groupBy(_PART, *keys).agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
+    if only is not None:
+        # Spark would move a semi-join below the grouping, to all rows.
+        totals = totals.join(only.select(*keys).distinct(), keys)
     before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col(_PART).alias("_o_part"),
