@@ -40,7 +40,7 @@ def device_red_periods(
     Only changes of a house's vote travel to the devices above it. They are summed up in order, with a device's history cut into ranges of ``seq``, so a root
     above a third of the plant is spread over many tasks.
     """
-    changes = vote_changes(readings.join(households.select(F.col("house_id").alias("hse_id")).distinct(), "hse_id", "left_semi"))
+    changes = vote_changes(readings)
     homes = households.select("id", "house_id", "node_path")
     above = [F.struct(F.lit(level).alias("level"), F.get("node_path", level - 1).alias("id")) for level in levels]
     targets = F.explode(F.array(F.struct(F.lit(0).alias("level"), F.col("id")), *above)).alias("to")
