@@ -9,7 +9,7 @@ from plantwatch.operators import history as HI
 from plantwatch.operators import repairs as R
 from plantwatch.operators import telemetry as TM
 from plantwatch.plans import inputs as I
-from plantwatch.sinks.archive import ReadingsArchive
+from plantwatch.sinks.archive import ReadingsArchive, once_each
 from plantwatch.sources.tables import read_table
 from plantwatch.storage import cut_lineage, new_run_dir
 from plantwatch.streaming.payloads import payload_readings
@@ -24,7 +24,7 @@ def stored_archive(spark: SparkSession, folder: str) -> ReadingsArchive:
     """Broker telemetry and landed packets merged into one archive, divided by day of measurement."""
     run_dir = new_run_dir(spark, "archive")
     deliveries = ReadingsArchive(spark, f"{run_dir}/deliveries")
-    deliveries.add(I.readings(spark, folder, keep=("recv_ts",)), "recv_ts", 0)
+    deliveries.add(once_each(I.readings(spark, folder, distinct=False, keep=("recv_ts",))), "recv_ts", 0)
     deliveries.add(payload_readings(read_table(spark, folder, "payloads"), ("landed_ts",)), "landed_ts", 1)
     return deliveries.compact(f"{run_dir}/archive")
 

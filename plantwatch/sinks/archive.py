@@ -15,6 +15,14 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
+def once_each(readings: DataFrame) -> DataFrame:
+    """``readings`` without repeated rows, those of one record lying in the same task.
+
+    Adding them to an archive then merges records without another shuffle.
+    """
+    return readings.repartition("equip_addr", "hse_id", "event_ts", "serl_nbr", "acct_nbr", "node", "ripples").distinct()
+
+
 def merged_records(rows: DataFrame) -> DataFrame:
     """One row per record: the earliest first_received and the sum of deliveries. Null equals null and NaN equals NaN."""
     merged = rows.groupBy(*RECORD_COLUMNS).agg(F.min("first_received").alias("first_received"), F.sum("deliveries").alias("deliveries"))
@@ -45,13 +53,20 @@ class ReadingsArchive:
         return self.spark.read.schema(T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField("day", T.DateType())])).option("basePath", self.path).parquet(f"{self.path}/part=*")
 
     def read(self, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
-        """The merged records, of all days or of those from ``first_day`` to ``last_day``; only their folders are read."""
+        """The merged records, of all days or of those from ``first_day`` to ``last_day``; only their folders are read.
+
+        Each part is merged within itself, so an archive of one part is read as it is.
+        """
         rows = self._rows()
         if first_day:
             rows = rows.where(F.col("day") >= F.lit(first_day).cast("date"))
         if last_day:
             rows = rows.where(F.col("day") <= F.lit(last_day).cast("date"))
-        return merged_records(rows)
+        return merged_records(rows) if self._parts() > 1 else rows.select(*ARCHIVE_SCHEMA.names)
+
+    def _parts(self) -> int:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/part=*")
+        return len(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
 
     def compact(self, path: str) -> ReadingsArchive:
         """Write the merged archive to a new folder and return it; readers of the old one aren't disturbed."""

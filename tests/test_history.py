@@ -9,13 +9,16 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from plantwatch.operators import health as H
 from plantwatch.operators import history as HI
 from plantwatch.operators import repairs as R
+from plantwatch.operators import sequence
 from plantwatch.plans import health, history, telemetry
 from plantwatch.plans import history_sql as S
 from plantwatch.plans import inputs as I
-from plantwatch.sinks.archive import RECORD_COLUMNS, ReadingsArchive
+from plantwatch.sinks.archive import RECORD_COLUMNS, ReadingsArchive, merged_records, once_each
 from plantwatch.sources.tables import read_table
+from plantwatch.storage import cut_lineage
 from plantwatch.streaming.payloads import payload_readings
 from tests.conftest import data_dir, duck, duck_rows, norm, spark_rows
 
@@ -51,10 +54,38 @@ def test_red_periods_of_a_small_plant(spark):
     assert got == {("h1", 0, 1, 4, 1), ("h2", 0, 5, None, 1)} | upper
 
 
+@pytest.mark.parametrize("job", [telemetry.health_updates, history.device_red_periods])
+def test_readings_are_put_in_order_before_any_join_by_house(spark, monkeypatch, job):
+    # A join by house would give one task all readings of a house, and one house may send a large share of them.
+    plans = []
+
+    def stored(df, job="stage"):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(df, job)
+
+    monkeypatch.setattr(sequence, "cut_lineage", stored)
+    assert job(spark, data_dir("sf0.001")).count() > 0
+    assert "Join" not in plans[0]
+
+
+def test_updates_of_given_houses_only(spark):
+    readings = spark.createDataFrame([(1, "A", "m", 1), (2, "B", "m", 1), (3, "A", "n", 0), (4, None, "m", 1)], "seq long, hse_id string, equip_addr string, mer_flag int")
+    houses = spark.createDataFrame([("A",), ("A",), (None,)], "hse_id string")
+    assert [tuple(r) for r in H.health_updates(readings, houses=houses).select("seq", "hse_id", "total", "red").orderBy("seq").collect()] == [(1, "A", 1, 1), (3, "A", 2, 1)]
+
+
 def _record(row) -> tuple:
     return tuple(norm(row[c]) for c in RECORD_COLUMNS)
 
 
+def test_archive_moves_readings_no_more_than_needed(spark, scratch_dir):
+    messages = I.readings(spark, data_dir("sf0.001"), distinct=False, keep=("recv_ts",))
+    merged = merged_records(once_each(messages).select(*RECORD_COLUMNS, F.col("recv_ts").alias("first_received"), F.lit(1).alias("deliveries")))
+    stored = history.stored_archive(spark, data_dir("sf0.001")).read()
+    shuffles = [d._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for d in (merged, stored)]
+    assert shuffles == [1, 0] and stored.count() > 0
+
+
 def test_archive_merges_both_feeds_in_any_order(spark, scratch_dir):
     folder = data_dir("odd")
     broker = I.readings(spark, folder, keep=("recv_ts",)).withColumnRenamed("recv_ts", "at")
