@@ -169,7 +169,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A passage is a stretch of at least ``SHORTEST_PASSAGE`` bytes that stands, byte by byte, at an earlier place: in a document with a smaller doc_id, or further up in the
     same one. Words that are shared in part stay. Keeps every row and column and adds removed_bytes and passages array<struct<begin, end, first_doc>>:
-    byte positions in the text, and a document that has the passage earlier. Columns of ``docs`` with these two names are replaced.
+    byte positions in the text, and a document that has the passage earlier; empty where nothing was cut. Columns of ``docs`` with these two names are replaced.
 
     A text that is only repeats becomes empty. Rows without doc_id or text stay as they are, and so does the first text of rows that share a doc_id; whole repeated rows
     count as one. Where shared text holds no shared chunk for more than ``REACH`` bytes, the rest of it stays.
@@ -193,13 +193,13 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = dict(zip(names, batch.column(0).flatten(), strict=True))
-            texts, removed, passages = columns["text"].to_pylist(), np.zeros(len(batch), dtype=np.int64), [None] * len(batch)
+            texts, removed, passages = columns["text"].to_pylist(), np.zeros(len(batch), dtype=np.int64), [[]] * len(batch)
             for row, matches in enumerate(batch.column(1)):
                 if not matches.is_valid or texts[row] is None:
                     continue
                 raw, kept, at = texts[row].encode(), [], 0
-                passages[row] = _grown(raw, matches.as_py()) or None
-                for p in passages[row] or ():
+                passages[row] = _grown(raw, matches.as_py())
+                for p in passages[row]:
                     kept.append(raw[at : p["begin"]])
                     at = p["end"]
                     removed[row] += p["end"] - p["begin"]
