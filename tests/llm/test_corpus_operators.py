@@ -244,10 +244,9 @@ def test_short_lines_repeat_if_they_hold_a_few_words(spark):
     assert sorted((r.doc_id, r.repeats) for r in got) == [(2, [1]), (4, [0])]
 
 
-def line_shingles(line: str) -> set[tuple[str, str]]:
-    """Each word with the first four characters of the next one."""
-    found = line.split(" ")
-    return set(zip(found, [w[:4] for w in found[1:]] + [None], strict=True))
+def line_shingles(line: str) -> set[str]:
+    """Eight characters from every character on."""
+    return {line[k : k + 8] for k in range(len(line) - 7)}
 
 
 def test_text_without_spaces_is_compared_by_its_characters(spark):
@@ -257,6 +256,14 @@ def test_text_without_spaces_is_compared_by_its_characters(spark):
     assert [(r.doc_id, r.repeats) for r in got] == [(2, [0])]
 
 
+def test_a_changed_letter_costs_only_the_shingles_around_it(spark):
+    # Made-up words of 15 letters, two of which end differently in the second line.
+    long_words = ["".join(random.Random(k).choices("abcdefghij", k=15)) for k in range(10)]
+    changed = [w[:-1] + "z" if k in (4, 9) else w for k, w in enumerate(long_words)]
+    docs = spark.createDataFrame([(1, " ".join(long_words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [(r.doc_id, r.repeats) for r in line_dedup.repeated_lines(docs).collect()] == [(2, [0])]
+
+
 def test_line_dedup_of_empty_tables_and_clashing_names(spark):
     schema = "doc_id long, text string, repeats int, removed_lines string, line int, group int, row int"
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], schema)).count() == 0
