@@ -289,6 +289,15 @@ def test_similar_lines_of_one_template_equal_brute_force(spark):
         assert 100 < len(expected) < 250
 
 
+def test_lines_that_share_a_third_of_their_shingles_seldom_meet(spark):
+    # Made-up lines: twelve for each of ten beginnings, all with an ending of their own.
+    lines = [f"{words(16, 5000 + k // 12)} {words(17, 6000 + k)}" for k in range(120)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "line long, text string")
+    keys = {r.line: set(r["keys"]) for r in line_dedup._signatures(docs).collect()}
+    pairs = [(a, b) for a, b in combinations(range(120), 2) if a // 12 == b // 12]
+    assert sum(bool(keys[a] & keys[b]) for a, b in pairs) < 0.25 * len(pairs)
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # Made-up insults: forms of two stems that ordinary texts never have.
     rows, labels = [], []
